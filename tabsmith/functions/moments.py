@@ -66,6 +66,9 @@ def moments(df: DataFrame, columns: Sequence[str]) -> Moments:
 
 
 def _wide_moments(df: DataFrame, cols: list[str]) -> Moments:
+    from tabsmith.session import ship_package
+
+    ship_package(df.sparkSession)
     p = len(cols)
     first = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
     n = int(first["n"])
