@@ -29,6 +29,8 @@ from tabsmith.operators.learners.neighbours import NearestNeighbours
 FOREST_MAX_DEPTH = 20
 TREE_MAX_DEPTH = 30
 TREE_BINS = 128
+# Memory for split statistics per pass; more nodes are grown per pass with more memory.
+FOREST_MEMORY_MB = 1024
 
 
 class ProbabilityArray(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -112,6 +114,8 @@ def _rf_clf(p: dict, ctx: Context) -> list:
             maxBins=TREE_BINS,
             impurity="gini",
             seed=42,
+            cacheNodeIds=True,
+            maxMemoryInMB=FOREST_MEMORY_MB,
             **_w(ctx),
         ),
         ProbabilityArray(),
@@ -173,6 +177,8 @@ def _rf_reg(p: dict, ctx: Context) -> list:
             maxDepth=FOREST_MAX_DEPTH,
             maxBins=TREE_BINS,
             seed=42,
+            cacheNodeIds=True,
+            maxMemoryInMB=FOREST_MEMORY_MB,
         )
     ]
 
