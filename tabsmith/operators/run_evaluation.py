@@ -72,9 +72,13 @@ def binarize_interest_classes(class_scores: DataFrame, model_runs: DataFrame, ke
 
 
 def binary_scores(class_scores: DataFrame, model_runs: DataFrame) -> DataFrame:
-    """Distinct records of binary runs (interest classes and probabilities) with y and score."""
+    """Distinct records of binary runs (interest classes and probabilities) with y and score.
+
+    A record whose probabilities are missing has no score and takes no part in the sweep.
+    """
     runs = broadcast_if_small(classification_runs(model_runs).filter("is_binary").select("run_id"))
-    return binarize_interest_classes(class_scores.join(runs, "run_id", "left_semi"), model_runs, keep_repeats=False)
+    scored = binarize_interest_classes(class_scores.join(runs, "run_id", "left_semi"), model_runs, keep_repeats=False)
+    return scored.filter(F.col("score").isNotNull())
 
 
 # ---------------------------------------------------------------------------------------------
@@ -166,8 +170,8 @@ def final_predictions(class_scores: DataFrame, model_runs: DataFrame) -> DataFra
     """(run_id, record_id, truth, pred) per classification run and distinct record.
 
     Binary runs predict '1' when the interest score reaches the run's optimal threshold; runs
-    with interest classes but no probabilities binarise the predicted label; other runs keep
-    actual and predicted as they are.
+    with interest classes but no probabilities (and records of binary runs whose probabilities
+    are missing) binarise the predicted label; other runs keep actual and predicted as they are.
     """
     runs = classification_runs(model_runs)
     thresholds = broadcast_if_small(optimal_threshold(class_scores, model_runs).select("run_id", "threshold"))
@@ -177,8 +181,9 @@ def final_predictions(class_scores: DataFrame, model_runs: DataFrame) -> DataFra
         F.col("has_interest"), F.when(F.array_contains(interest, F.col("actual")), F.lit("1")).otherwise(F.lit("0"))
     ).otherwise(F.col("actual"))
     score = interest_score(F.col("classes"), F.col("probs"), interest)
+    # a record of a binary run without probabilities falls back to its predicted label
     pred = (
-        F.when(F.col("is_binary"), F.when(score >= F.col("threshold"), F.lit("1")).otherwise(F.lit("0")))
+        F.when(F.col("is_binary") & score.isNotNull(), F.when(score >= F.col("threshold"), F.lit("1")).otherwise(F.lit("0")))
         .when(F.col("has_interest"), F.when(F.array_contains(interest, F.col("predicted")), F.lit("1")).otherwise(F.lit("0")))
         .otherwise(F.col("predicted"))
     )
