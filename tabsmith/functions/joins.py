@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A catalog of runs, label codes or class statistics stays far below this; beyond it a normal
-# shuffle join is used instead of a broadcast.
-BROADCAST_ROW_LIMIT = 200_000
+# Catalogs of runs, label codes and class statistics stay far below this; a larger side is
+# joined with a shuffle instead of being broadcast.
+BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``F.broadcast(df)`` when it has at most ``limit`` rows, else ``df`` unchanged."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes and plan statistics), no job run."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """``F.broadcast(df)`` when its estimated size is at most ``limit`` bytes, else ``df``."""
+    return F.broadcast(df) if estimated_bytes(df) <= limit else df

@@ -27,11 +27,14 @@ def ordered_running(
     position: str = "position",
     prefix: str = "cum_",
     n_buckets: int = 1024,
+    bounds: tuple[float, float] | None = None,
 ) -> DataFrame:
     """Add ``position`` (1-based) and ``<prefix><col>`` running sums within each ``by`` group.
 
     Rows are ordered by ``order`` (numeric, non-null), then by ``tiebreak``. Running sums include
-    the current row.
+    the current row. When the value range is known (``bounds``, e.g. a hash range or
+    probabilities), buckets come straight from the value; otherwise from each group's min and max.
+    Values outside the bounds fall in the edge buckets, which keeps the order.
     """
     by = list(by)
     data = df
@@ -39,13 +42,20 @@ def ordered_running(
         data = data.withColumn(_GROUP, F.lit(0))
         by = [_GROUP]
     o = F.col(order)
-    stats = data.groupBy(*by).agg(F.min(o).alias("_lo"), F.max(o).alias("_hi"))
-    span = F.col("_hi") - F.col("_lo")
-    raw = F.floor((o - F.col("_lo")) / span * F.lit(n_buckets)).cast("int")
-    bucket = F.when(span <= 0, F.lit(0)).otherwise(F.least(raw, F.lit(n_buckets - 1)))
+    if bounds is None:
+        stats = data.groupBy(*by).agg(F.min(o).alias("_lo"), F.max(o).alias("_hi"))
+        data = data.join(stats, by)
+        lo, hi = F.col("_lo"), F.col("_hi")
+    else:
+        lo, hi = F.lit(float(bounds[0])), F.lit(float(bounds[1]))
+    span = hi - lo
+    raw = F.floor((o - lo) / span * F.lit(n_buckets)).cast("int")
+    bucket = F.when(span <= 0, F.lit(0)).otherwise(F.least(F.greatest(raw, F.lit(0)), F.lit(n_buckets - 1)))
     if descending:
         bucket = F.lit(n_buckets - 1) - bucket
-    staged = data.join(stats, by).withColumn("_bucket", bucket).drop("_lo", "_hi")
+    staged = data.withColumn("_bucket", bucket)
+    if bounds is None:
+        staged = staged.drop("_lo", "_hi")
 
     totals = staged.groupBy(*by, "_bucket").agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in sums]

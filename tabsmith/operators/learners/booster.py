@@ -38,6 +38,8 @@ from tabsmith.session import ship_package
 STATS = 4  # gradient, hessian, rows, weight
 # Partial histogram cells (tasks x slots x cells) the driver may receive without a reduce stage.
 DIRECT_CELLS = 20_000_000
+# Training rows per task of a growth pass.
+ROWS_PER_TASK = 50_000
 
 
 class _BoosterParams(Params):
@@ -192,7 +194,11 @@ class HistogramBooster(Estimator, _BoosterParams, DefaultParamsReadable, Default
         edges = _bin_edges(base, n_feat, g(self.maxBins))
         self._sizes = [len(e) + 1 for e in edges]
         bins_cols = [f"b{i}" for i in range(n_feat)]
-        binned = _bin_rows(base, edges, bins_cols).persist(StorageLevel.MEMORY_AND_DISK)
+        n_rows = base.count()
+        # each pass is one job whose cost at small sizes is mostly latency: use one task per
+        # ROWS_PER_TASK rows, up to the cluster's parallelism
+        parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_TASK)))
+        binned = _bin_rows(base.repartition(parts), edges, bins_cols).persist(StorageLevel.MEMORY_AND_DISK)
         init = _initial_scores(binned, objective, k)
         trees: list[list[dict]] = []
         try:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tabsmith.functions.joins import broadcast_if_small
 from tabsmith.functions.ordering import neighbour, ordered_running
+from tabsmith.session import materialize
 
 RUN_KEY = ["run_id", "record_id"]
 THRESHOLD_METRICS = ("accuracy", "f1", "precision", "recall")
@@ -95,12 +96,13 @@ def sweep_counts(scores: DataFrame) -> DataFrame:
 
     Also carries positives, negatives and rows of the run.
     """
-    per_score = scores.groupBy("run_id", "score").agg(
-        F.sum("y").alias("pos"), (F.count(F.lit(1)) - F.sum("y")).alias("neg")
+    per_score = materialize(
+        scores.groupBy("run_id", "score").agg(F.sum("y").alias("pos"), (F.count(F.lit(1)) - F.sum("y")).alias("neg"))
     )
-    totals = scores.groupBy("run_id").agg(F.sum("y").alias("positives"), F.count(F.lit(1)).alias("rows"))
-    ordered = ordered_running(per_score, ["run_id"], "score", descending=True, sums=["pos", "neg"])
-    return ordered.join(totals, "run_id").select(
+    totals = per_score.groupBy("run_id").agg(F.sum("pos").alias("positives"), F.sum(F.col("pos") + F.col("neg")).alias("rows"))
+    # scores are probability sums, so buckets follow [0, 1] directly
+    ordered = ordered_running(per_score, ["run_id"], "score", descending=True, sums=["pos", "neg"], bounds=(0.0, 1.0))
+    counts = ordered.join(totals, "run_id").select(
         "run_id",
         "position",
         F.col("score").alias("threshold"),
@@ -112,6 +114,7 @@ def sweep_counts(scores: DataFrame) -> DataFrame:
         (F.col("rows") - F.col("positives")).cast("long").alias("negatives"),
         F.col("rows").cast("long").alias("rows"),
     )
+    return materialize(counts)
 
 
 def with_sweep_metrics(counts: DataFrame) -> DataFrame:

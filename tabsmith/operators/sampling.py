@@ -15,7 +15,7 @@ from math import ceil
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabsmith.functions.hashing import seeded_hash
+from tabsmith.functions.hashing import HASH_SPAN, seeded_hash
 from tabsmith.functions.ordering import ordered_running
 
 SPLIT_SALT = "split"
@@ -59,7 +59,7 @@ def class_counts(df: DataFrame, label: str) -> dict:
 def _ranked(df: DataFrame, by: Sequence[str], key_cols: Sequence[str], seed: int, salt: str, n: int) -> DataFrame:
     h = seeded_hash(f"{seed}|{salt}", *key_cols)
     return ordered_running(
-        df.withColumn("_h", h), list(by), "_h", tiebreak=list(key_cols), position="_rank", n_buckets=_buckets(n)
+        df.withColumn("_h", h), list(by), "_h", tiebreak=list(key_cols), position="_rank", n_buckets=_buckets(n), bounds=(0, HASH_SPAN)
     )
 
 

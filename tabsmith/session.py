@@ -87,3 +87,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark._jsparkSession.sessionState().newHadoopConf()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(conf).exists(p))
+
+
+def materialize(df):
+    """Compute ``df`` once into the checkpoint folder and cut its lineage.
+
+    Used for small intermediate tables that several later steps read, so their inputs are not
+    recomputed for each reader; a lost executor rereads the checkpoint files.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
