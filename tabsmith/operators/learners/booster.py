@@ -33,13 +33,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabsmith.session import ship_package
+from tabsmith.session import materialize, ship_package
 
 STATS = 4  # gradient, hessian, rows, weight
 # Partial histogram cells (tasks x slots x cells) the driver may receive without a reduce stage.
 DIRECT_CELLS = 20_000_000
 # Training rows per task of a growth pass.
-ROWS_PER_TASK = 50_000
+ROWS_PER_TASK = 20_000
+# Rounds between checkpoints of the row margins (cuts the lineage of the per-round updates).
+CHECKPOINT_EVERY = 10
 
 
 class _BoosterParams(Params):
@@ -134,31 +136,44 @@ def _grad_hess(objective: str, raw: np.ndarray, y: np.ndarray, w: np.ndarray) ->
     return (p - onehot) * w[:, None], np.maximum(p * (1.0 - p), 1e-16) * w[:, None]
 
 
-def _histogram_pass(bins_cols, objective, init, trees, partial, targets, sizes):
-    """mapInPandas body: per-task sums of (g, h, rows, weight) per (slot, feature, bin)."""
-    n_feat = len(bins_cols)
+def _histogram_pass(bins_cols, margin_cols, objective, partial, targets, sizes):
+    """mapInPandas body: per-task sums of (g, h, rows, weight) per (slot, feature, bin).
+
+    Two-bin features (indicators) are summed with one matrix product per slot; features with
+    more bins with ``bincount``.
+    """
+    sizes = np.asarray(sizes)
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
     total = int(offsets[-1])
+    two = np.nonzero(sizes == 2)[0]
+    many = np.nonzero(sizes != 2)[0]
+    many_off = offsets[many]
+    slot_of = {(c, nd): s for s, (c, nd) in enumerate(targets)}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = np.zeros((len(targets), total, STATS))
-        slot_of = {(c, nd): s for s, (c, nd) in enumerate(targets)}
         for b in batches:
             x = b[bins_cols].to_numpy(dtype=np.int64)
             y = b["y"].to_numpy(dtype=float)
             w = b["w"].to_numpy(dtype=float)
-            raw = _scores(init, trees, x, True)
-            g, h = _grad_hess(objective, raw, y, w)
+            g, h = _grad_hess(objective, b[margin_cols].to_numpy(dtype=float), y, w)
+            ones = np.ones(len(y))
             for c, tree in enumerate(partial):
                 node = _route(tree, x, True)
                 for nd in np.unique(node):
                     s = slot_of.get((c, int(nd)))
                     if s is None:
                         continue
-                    rows = node == nd
-                    flat = (x[rows] + offsets[:-1][None, :]).ravel()
-                    for k, vals in enumerate((g[rows, c], h[rows, c], np.ones(int(rows.sum())), w[rows])):
-                        acc[s, :, k] += np.bincount(flat, weights=np.repeat(vals, n_feat), minlength=total)
+                    rows = np.nonzero(node == nd)[0]
+                    v = np.column_stack([g[rows, c], h[rows, c], ones[rows], w[rows]])
+                    if len(two):
+                        hi = (x[np.ix_(rows, two)] == 1).astype(float).T @ v
+                        acc[s, offsets[two] + 1] += hi
+                        acc[s, offsets[two]] += v.sum(axis=0) - hi
+                    if len(many):
+                        flat = (x[np.ix_(rows, many)] + many_off[None, :]).ravel()
+                        for k in range(STATS):
+                            acc[s, :, k] += np.bincount(flat, weights=np.repeat(v[:, k], len(many)), minlength=total)
         slot_idx, cell_idx = np.nonzero(acc[:, :, 2] > 0)
         vals = acc[slot_idx, cell_idx]
         yield pd.DataFrame(
@@ -175,6 +190,23 @@ def _histogram_pass(bins_cols, objective, init, trees, partial, targets, sizes):
     return run
 
 
+def _add_rounds(bins_cols, margin_cols, rounds):
+    """mapInPandas body: add finished rounds' tree outputs to the margin columns."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            x = b[bins_cols].to_numpy(dtype=np.int64)
+            out = b.copy()
+            for c, m in enumerate(margin_cols):
+                col = b[m].to_numpy(dtype=float).copy()
+                for round_trees in rounds:
+                    col += _tree_output(round_trees[c], x, True)
+                out[m] = col
+            yield out
+
+    return run
+
+
 class HistogramBooster(Estimator, _BoosterParams, DefaultParamsReadable, DefaultParamsWritable):
     @keyword_only
     def __init__(self, **kwargs) -> None:
@@ -194,28 +226,49 @@ class HistogramBooster(Estimator, _BoosterParams, DefaultParamsReadable, Default
         edges = _bin_edges(base, n_feat, g(self.maxBins))
         self._sizes = [len(e) + 1 for e in edges]
         bins_cols = [f"b{i}" for i in range(n_feat)]
+        margin_cols = [f"m{c}" for c in range(k)]
         n_rows = base.count()
         # each pass is one job whose cost at small sizes is mostly latency: use one task per
         # ROWS_PER_TASK rows, up to the cluster's parallelism
         parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_TASK)))
         binned = _bin_rows(base.repartition(parts), edges, bins_cols).persist(StorageLevel.MEMORY_AND_DISK)
         init = _initial_scores(binned, objective, k)
+        # Row margins live in a column. Each round's margins are derived from the last checkpoint
+        # plus the rounds since (at most CHECKPOINT_EVERY), so no cached round depends on another
+        # and the lineage stays short; a lost executor recomputes from the checkpoint files.
+        ckpt = materialize(binned.select("*", *[F.lit(float(init[c])).alias(m) for c, m in enumerate(margin_cols)]))
+        binned.unpersist()
+        schema = ckpt.schema
         trees: list[list[dict]] = []
+        since: list[list[dict]] = []
+        data = ckpt
         try:
             for _ in range(g(self.numTrees)):
-                round_trees = self._grow_round(binned, bins_cols, objective, init, trees, k)
-                for t in round_trees:
-                    _to_raw_thresholds(t, edges)
+                round_trees = self._grow_round(data, bins_cols, margin_cols, objective, k)
                 trees.append(round_trees)
+                since.append(round_trees)
+                nxt = ckpt.mapInPandas(_add_rounds(bins_cols, margin_cols, list(since)), schema)
+                if len(since) >= CHECKPOINT_EVERY:
+                    nxt = materialize(nxt)
+                    ckpt, since = nxt, []
+                else:
+                    nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
+                if data is not ckpt:
+                    data.unpersist()
+                data = nxt
         finally:
-            binned.unpersist()
+            if data is not ckpt:
+                data.unpersist()
+        for round_trees in trees:
+            for tr in round_trees:
+                _to_raw_thresholds(tr, edges)
         model = HistogramBoosterModel(
             objective=objective, numClasses=k if objective == "multiclass" else g(self.numClasses), featuresCol=fcol
         )
         model._set(init=[float(v) for v in init], trees=[[_strip(t) for t in r] for r in trees])
         return model
 
-    def _grow_round(self, binned, bins_cols, objective, init, trees, k) -> list[dict]:
+    def _grow_round(self, binned, bins_cols, margin_cols, objective, k) -> list[dict]:
         g = self.getOrDefault
         lam = g(self.regLambda)
         by_weight = g(self.splitOn) == "weight"
@@ -235,7 +288,7 @@ class HistogramBooster(Estimator, _BoosterParams, DefaultParamsReadable, Default
 
         def run_pass(targets):
             job = binned.mapInPandas(
-                _histogram_pass(bins_cols, objective, init, trees, partial, targets, sizes),
+                _histogram_pass(bins_cols, margin_cols, objective, partial, targets, sizes),
                 "slot int, cell int, g double, h double, n double, w double",
             )
             # Per-task histograms are bounded by slots x cells; below the bound they come straight
