@@ -342,8 +342,7 @@ class HistogramBooster(Estimator, _BoosterParams, DefaultParamsReadable, Default
                     run_pass(children)
                 frontier = children
         else:
-            for c in range(k):
-                self._grow_leafwise(c, partial, info, run_pass, split, can_split, max_leaves)
+            self._grow_leafwise(list(range(k)), partial, info, run_pass, split, can_split, max_leaves)
         out = []
         for c in range(k):
             t = partial[c]
@@ -352,48 +351,47 @@ class HistogramBooster(Estimator, _BoosterParams, DefaultParamsReadable, Default
         return out
 
     @staticmethod
-    def _grow_leafwise(c, partial, info, run_pass, split, can_split, max_leaves):
-        leaves = {0}
-        pending: dict[int, tuple[int, int]] = {}  # speculatively split node -> children
-        while len(leaves) < max_leaves:
-            ready = [nd for nd in leaves if can_split(c, nd)]
-            if not ready:
-                break
-            budget = max_leaves - len(leaves)
-            ready.sort(key=lambda nd: -info[c][nd]["best"]["gain"])
-            # simulate best-first over what is known; stop at the first leaf whose children are unknown
-            progressed = False
-            while len(leaves) < max_leaves:
-                cand = [nd for nd in leaves if can_split(c, nd)]
-                if not cand:
-                    break
-                top = max(cand, key=lambda nd: (info[c][nd]["best"]["gain"], -nd))
-                if top not in pending:
-                    break
-                leaves.discard(top)
-                leaves.update(pending.pop(top))
-                progressed = True
-            if len(leaves) >= max_leaves:
-                break
-            cand = [nd for nd in leaves if can_split(c, nd)]
-            if not cand:
-                break
-            budget = max_leaves - len(leaves)
-            cand.sort(key=lambda nd: (-info[c][nd]["best"]["gain"], nd))
-            expand = [nd for nd in cand[:budget] if nd not in pending]
-            if not expand and not progressed:
-                break
+    def _grow_leafwise(classes, partial, info, run_pass, split, can_split, max_leaves):
+        """Best-first growth of one tree per class; every pass serves all classes' trees."""
+        leaves = {c: {0} for c in classes}
+        pending: dict[int, dict[int, tuple[int, int]]] = {c: {} for c in classes}  # speculative splits
+        active = set(classes)
+        while active:
             targets = []
-            for nd in expand:
-                kids = split(c, nd)
-                pending[nd] = kids
-                targets.extend((c, ch) for ch in kids)
+            for c in sorted(active):
+                # commit best-first splits whose children are known; stop at the first unknown one
+                progressed = False
+                while len(leaves[c]) < max_leaves:
+                    cand = [nd for nd in leaves[c] if can_split(c, nd)]
+                    if not cand:
+                        break
+                    top = max(cand, key=lambda nd: (info[c][nd]["best"]["gain"], -nd))
+                    if top not in pending[c]:
+                        break
+                    leaves[c].discard(top)
+                    leaves[c].update(pending[c].pop(top))
+                    progressed = True
+                cand = [nd for nd in leaves[c] if can_split(c, nd)]
+                if len(leaves[c]) >= max_leaves or not cand:
+                    active.discard(c)
+                    continue
+                budget = max_leaves - len(leaves[c])
+                cand.sort(key=lambda nd: (-info[c][nd]["best"]["gain"], nd))
+                expand = [nd for nd in cand[:budget] if nd not in pending[c]]
+                if not expand and not progressed:
+                    active.discard(c)
+                    continue
+                for nd in expand:
+                    kids = split(c, nd)
+                    pending[c][nd] = kids
+                    targets.extend((c, ch) for ch in kids)
             if targets:
                 run_pass(targets)
         # undo speculative splits that best-first order never took
-        t = partial[c]
-        for nd in pending:
-            t["feature"][nd], t["bin"][nd], t["left"][nd], t["right"][nd] = -1, -1, -1, -1
+        for c in classes:
+            t = partial[c]
+            for nd in pending[c]:
+                t["feature"][nd], t["bin"][nd], t["left"][nd], t["right"][nd] = -1, -1, -1, -1
 
 
 def _best_split(hist: np.ndarray, lam: float, by_weight: bool, min_h: float, min_rows: int) -> dict:

@@ -119,3 +119,17 @@ def test_saved_pipeline_scores_the_same(spark, sf001, tmp_path):
     b = {r["app_id"]: (r["p1"], r["decision"]) for r in loaded.decide(test).collect()}
     assert a == b
     assert isinstance(loaded.pipeline, PipelineModel)
+
+
+def test_multiclass_best_first_booster(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(900, 2))
+    y = (x[:, 0] > 0).astype(float) + (x[:, 1] > 0.5).astype(float)  # three made-up classes
+    m = HistogramBooster(objective="multiclass", numClasses=3, growth="leafwise", numTrees=5, maxDepth=0, maxLeaves=6, regLambda=0.0, minChildRows=20, minChildHessian=1e-3).fit(
+        _frame(spark, x, y)
+    )
+    out = m.transform(_frame(spark, x, y)).collect()
+    probs = np.array([r["probs"] for r in out])
+    assert np.allclose(probs.sum(axis=1), 1.0, atol=1e-9)
+    acc = np.mean([r["prediction"] == r["label"] for r in out])
+    assert acc > 0.9
