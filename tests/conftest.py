@@ -11,7 +11,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from tabsmith.session import local_session  # noqa: E402
+from tabsmith.session import local_session
 
 PROJECT_TABLES = ["applications", "model_runs", "class_scores", "value_preds", "upload_files", "workbook_sheets", "sheet_cells"]
 
@@ -35,7 +35,8 @@ def sf001(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
