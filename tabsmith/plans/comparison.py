@@ -28,6 +28,8 @@ from tabsmith.session import path_exists, scratch_path
 CLASSIFIER_ORDER = list(CLASSIFIERS)
 REGRESSOR_ORDER = list(REGRESSORS)
 PARALLEL_FITS = 4
+# Concurrent fits in a random search; forest jobs leave cores idle between their small stages.
+SEARCH_PARALLELISM = 8
 
 
 def _write_split(spark: SparkSession, folder: str, out: str, target: str, stratified: bool) -> DataFrame:
@@ -256,7 +258,7 @@ def write_random_search(spark: SparkSession, folder: str, out: str, n_iter: int
     train = split.filter(~F.col("is_test"))
     candidates = tuning.draw(tuning.grid(FOREST_GRID), n_iter, SEED)
     ranked, scores, _ = tuning.search(
-        train, "random_forest_regressor", candidates, NUMERIC, CATEGORICAL, VALUE_TARGET, KEY[0], 5, tuning.neg_mse_score
+        train, "random_forest_regressor", candidates, NUMERIC, CATEGORICAL, VALUE_TARGET, KEY[0], 5, tuning.neg_mse_score, SEARCH_PARALLELISM
     )
     spark.createDataFrame([(c, f, s) for c, f, s in scores], "draw int, fold int, score double").write.mode("overwrite").parquet(
         f"{out}/fold_scores"
