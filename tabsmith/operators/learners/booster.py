@@ -1,18 +1,17 @@
 """Distributed histogram gradient boosting (Chen and Guestrin, 2016; Ke et al., 2017).
 
-Features are quantile-binned once (Spark's approximate quantiles) and the binned rows are kept
-persisted. Each growth pass is one Spark job: every task replays the finished trees on its rows
-to get the current scores, computes gradients and hessians, routes rows through the tree being
-grown and sums (gradient, hessian, rows, weight) per (slot, feature, bin) with NumPy. The
-per-task histograms are summed by Spark per (slot, feature), so what reaches the driver is bounded
-by nodes x features x bins, never by rows. The driver picks splits.
+Features are cut into bins at approximate quantiles. One Spark job in barrier mode then grows all
+trees: each task keeps its binned rows in memory and sums (gradient, hessian, rows, weight) per
+node, feature and bin with NumPy; the tasks exchange these sums, and each picks the same splits
+from the totals. Rows never leave their task, and a node's sums are bounded by its bins. Of two
+children only one is summed and exchanged; the other is the difference from the parent. If a task
+is lost, Spark starts the job again.
 
 Growth policies:
 - ``depthwise``: every leaf of a level with a useful split is split, up to ``max_depth``.
-- ``leafwise``: best leaf first up to ``max_leaves``. A pass computes histograms for the children
-  of the top-B leaves by gain (B = leaves still allowed), which covers every leaf that best-first
-  order could split next, so several splits are committed per pass and the result equals the
-  one-split-at-a-time order.
+- ``leafwise``: best leaf first up to ``max_leaves``. An exchange covers the children of the top-B
+  leaves by gain (B = leaves still allowed), which are all that best-first order could split next,
+  so the result equals the one-split-at-a-time order with fewer exchanges.
 Split gain is G_L²/(H_L+λ) + G_R²/(H_R+λ) − G²/(H+λ); with ``split_on='weight'`` the hessian is
 replaced by the sample weight (a least-squares fit of the gradients, as in first-order boosting).
 Leaf values are Newton steps −G/(H+λ), scaled by the learning rate.
@@ -20,12 +19,14 @@ Leaf values are Newton steps −G/(H+λ), scaled by the learning rate.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+import base64
+import pickle
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, keyword_only
+import pyarrow as pa
+from pyspark import BarrierTaskContext, keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -33,15 +34,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabsmith.session import materialize, ship_package
+from tabsmith.session import ship_package
 
 STATS = 4  # gradient, hessian, rows, weight
-# Partial histogram cells (tasks x slots x cells) the driver may receive without a reduce stage.
-DIRECT_CELLS = 20_000_000
-# Training rows per task of a growth pass.
+# Least training rows for one more task; more tasks than this gives would mostly wait for each other.
 ROWS_PER_TASK = 20_000
-# Rounds between checkpoints of the row margins (cuts the lineage of the per-round updates).
-CHECKPOINT_EVERY = 10
 
 
 class _BoosterParams(Params):
@@ -88,7 +85,7 @@ class _BoosterParams(Params):
 
 
 def _new_tree() -> dict:
-    return {"feature": [-1], "bin": [-1], "threshold": [0.0], "left": [-1], "right": [-1], "value": [0.0], "depth": [0]}
+    return {"feature": [-1], "bin": [-1], "threshold": [0.0], "left": [-1], "right": [-1], "value": [0.0], "depth": [0], "parent": [-1]}
 
 
 def _route(tree: dict, bins: np.ndarray, use_bins: bool = True) -> np.ndarray:
@@ -136,75 +133,97 @@ def _grad_hess(objective: str, raw: np.ndarray, y: np.ndarray, w: np.ndarray) ->
     return (p - onehot) * w[:, None], np.maximum(p * (1.0 - p), 1e-16) * w[:, None]
 
 
-def _histogram_pass(bins_cols, margin_cols, objective, partial, targets, sizes):
-    """mapInPandas body: per-task sums of (g, h, rows, weight) per (slot, feature, bin).
-
-    Two-bin features (indicators) are summed with one matrix product per slot; features with
-    more bins with ``bincount``.
-    """
-    sizes = np.asarray(sizes)
-    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-    total = int(offsets[-1])
-    two = np.nonzero(sizes == 2)[0]
-    many = np.nonzero(sizes != 2)[0]
-    many_off = offsets[many]
-    slot_of = {(c, nd): s for s, (c, nd) in enumerate(targets)}
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = np.zeros((len(targets), total, STATS))
-        for b in batches:
-            x = b[bins_cols].to_numpy(dtype=np.int64)
-            y = b["y"].to_numpy(dtype=float)
-            w = b["w"].to_numpy(dtype=float)
-            g, h = _grad_hess(objective, b[margin_cols].to_numpy(dtype=float), y, w)
-            ones = np.ones(len(y))
-            for c, tree in enumerate(partial):
-                node = _route(tree, x, True)
-                for nd in np.unique(node):
-                    s = slot_of.get((c, int(nd)))
-                    if s is None:
-                        continue
-                    rows = np.nonzero(node == nd)[0]
-                    v = np.column_stack([g[rows, c], h[rows, c], ones[rows], w[rows]])
-                    if len(two):
-                        hi = (x[np.ix_(rows, two)] == 1).astype(float).T @ v
-                        acc[s, offsets[two] + 1] += hi
-                        acc[s, offsets[two]] += v.sum(axis=0) - hi
-                    if len(many):
-                        flat = (x[np.ix_(rows, many)] + many_off[None, :]).ravel()
-                        for k in range(STATS):
-                            acc[s, :, k] += np.bincount(flat, weights=np.repeat(v[:, k], len(many)), minlength=total)
-        slot_idx, cell_idx = np.nonzero(acc[:, :, 2] > 0)
-        vals = acc[slot_idx, cell_idx]
-        yield pd.DataFrame(
-            {
-                "slot": slot_idx.astype(np.int32),
-                "cell": cell_idx.astype(np.int32),
-                "g": vals[:, 0],
-                "h": vals[:, 1],
-                "n": vals[:, 2],
-                "w": vals[:, 3],
-            }
-        )
+class _Rows:
+    """One task's binned rows, and the sums over all tasks of whatever is asked about them."""
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, w: np.ndarray, sizes: list[int], gather: Callable[[np.ndarray], np.ndarray]):
+        self.x, self.y, self.w, self.gather = x, y, w, gather
+        sizes = np.asarray(sizes)
+        self.offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+        self.two = np.flatnonzero(sizes == 2)
+        self.many = np.flatnonzero(sizes > 2)
+        self.one = np.flatnonzero(sizes == 1)
+        self.flags = x[:, self.two].astype(np.float32)
+
+    def start(self, objective: str, k: int) -> np.ndarray:
+        """Initial scores: the mean, the log odds or the log shares of the classes."""
+        if objective == "squared":
+            total, weight = self.gather(np.array([(self.y * self.w).sum(), self.w.sum()]))
+            init = np.array([total / weight if weight else 0.0])
+        elif objective == "binary":
+            pos, neg = self.gather(np.array([(self.y * self.w).sum(), ((1 - self.y) * self.w).sum()]))
+            init = np.array([np.log(max(pos, 1e-12) / max(neg, 1e-12))])
+        else:
+            w = self.gather(np.bincount(self.y.astype(int), self.w, k)[:k]) + 1e-12
+            init = np.log(w / w.sum())
+        self.margins = np.tile(init, (len(self.y), 1))
+        return init
+
+    def begin_round(self, objective: str, trees: list[dict]) -> None:
+        g, h = _grad_hess(objective, self.margins, self.y, self.w)
+        self.stats = [np.column_stack([g[:, c], h[:, c], np.ones(len(self.y)), self.w]) for c in range(len(trees))]
+        self.trees = trees
+        self.members = [{0: np.arange(len(self.y))} for _ in trees]
+        self.totals: dict[tuple[int, int], np.ndarray] = {}
+
+    def at(self, c: int, node: int) -> np.ndarray:
+        """The task's rows in a node of class ``c``'s tree."""
+        own = self.members[c]
+        if node not in own:
+            t = self.trees[c]
+            parent = t["parent"][node]
+            rows = self.at(c, parent)
+            left = self.x[rows, t["feature"][parent]] <= t["bin"][parent]
+            own[t["left"][parent]], own[t["right"][parent]] = rows[left], rows[~left]
+        return own[node]
+
+    def _sums(self, c: int, node: int) -> np.ndarray:
+        rows = self.at(c, node)
+        v = self.stats[c][rows]
+        out = np.zeros((self.offsets[-1], STATS))
+        whole = v.sum(axis=0)
+        out[self.offsets[self.one]] = whole
+        if len(self.two):
+            high = self.flags[rows].T.astype(float) @ v
+            out[self.offsets[self.two] + 1] = high
+            out[self.offsets[self.two]] = whole - high
+        for f in self.many:
+            lo, hi = self.offsets[f], self.offsets[f + 1]
+            bins = self.x[rows, f]
+            for i in range(STATS):
+                out[lo:hi, i] = np.bincount(bins, v[:, i], hi - lo)
+        return out
 
-    return run
+    def histograms(self, targets: list[tuple[int, int]]) -> list[np.ndarray]:
+        """Sums over all tasks for each (class, node). Children come in pairs, left first."""
+        asked = targets if targets[0][1] == 0 else targets[::2]
+        for key, total in zip(asked, self.gather(np.stack([self._sums(*key) for key in asked]))):
+            self.totals[key] = total
+        for (c, left), (_, right) in zip(targets[::2], targets[1::2]) if asked is not targets else ():
+            self.totals[c, right] = self.totals[c, self.trees[c]["parent"][left]] - self.totals[c, left]
+        return [self.totals[key] for key in targets]
+
+    def end_round(self) -> None:
+        for c, t in enumerate(self.trees):
+            reached = [0]
+            while reached:
+                node = reached.pop()
+                if t["feature"][node] >= 0:
+                    reached += [t["left"][node], t["right"][node]]
+                else:
+                    self.margins[self.at(c, node), c] += t["value"][node]
 
 
-def _add_rounds(bins_cols, margin_cols, rounds):
-    """mapInPandas body: add finished rounds' tree outputs to the margin columns."""
+def _gather_sums(context: BarrierTaskContext) -> Callable[[np.ndarray], np.ndarray]:
+    """Adds up an array over all tasks of the job, in the same order everywhere."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            x = b[bins_cols].to_numpy(dtype=np.int64)
-            out = b.copy()
-            for c, m in enumerate(margin_cols):
-                col = b[m].to_numpy(dtype=float).copy()
-                for round_trees in rounds:
-                    col += _tree_output(round_trees[c], x, True)
-                out[m] = col
-            yield out
+    def gather(own: np.ndarray) -> np.ndarray:
+        if len(context.getTaskInfos()) == 1:
+            return own
+        parts = context.allGather(base64.b64encode(pa.compress(own.tobytes(), "lz4", asbytes=True)).decode())
+        return np.sum([np.frombuffer(pa.decompress(base64.b64decode(p), own.nbytes, "lz4", asbytes=True)).reshape(own.shape) for p in parts], axis=0)
 
-    return run
+    return gather
 
 
 class HistogramBooster(Estimator, _BoosterParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -216,49 +235,26 @@ class HistogramBooster(Estimator, _BoosterParams, DefaultParamsReadable, Default
     def _fit(self, df: DataFrame) -> "HistogramBoosterModel":
         ship_package(df.sparkSession)
         g = self.getOrDefault
-        objective, growth = g(self.objective), g(self.growth)
-        fcol, ycol, wcol = g(self.featuresCol), g(self.labelCol), g(self.weightCol)
+        objective, fcol, ycol, wcol = g(self.objective), g(self.featuresCol), g(self.labelCol), g(self.weightCol)
         k = g(self.numClasses) if objective == "multiclass" else 1
-        base = df.select(
-            F.col(fcol).alias("x"), F.col(ycol).cast("double").alias("y"), (F.col(wcol).cast("double") if wcol else F.lit(1.0)).alias("w")
-        )
-        n_feat = len(base.select("x").first()["x"])
-        edges = _bin_edges(base, n_feat, g(self.maxBins))
-        self._sizes = [len(e) + 1 for e in edges]
-        bins_cols = [f"b{i}" for i in range(n_feat)]
-        margin_cols = [f"m{c}" for c in range(k)]
-        n_rows = base.count()
-        # each pass is one job whose cost at small sizes is mostly latency: use one task per
-        # ROWS_PER_TASK rows, up to the cluster's parallelism
-        parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_TASK)))
-        binned = _bin_rows(base.repartition(parts), edges, bins_cols).persist(StorageLevel.MEMORY_AND_DISK)
-        init = _initial_scores(binned, objective, k)
-        # Row margins live in a column. Each round's margins are derived from the last checkpoint
-        # plus the rounds since (at most CHECKPOINT_EVERY), so no cached round depends on another
-        # and the lineage stays short; a lost executor recomputes from the checkpoint files.
-        ckpt = materialize(binned.select("*", *[F.lit(float(init[c])).alias(m) for c, m in enumerate(margin_cols)]))
-        binned.unpersist()
-        schema = ckpt.schema
-        trees: list[list[dict]] = []
-        since: list[list[dict]] = []
-        data = ckpt
-        try:
-            for _ in range(g(self.numTrees)):
-                round_trees = self._grow_round(data, bins_cols, margin_cols, objective, k)
-                trees.append(round_trees)
-                since.append(round_trees)
-                nxt = ckpt.mapInPandas(_add_rounds(bins_cols, margin_cols, list(since)), schema)
-                if len(since) >= CHECKPOINT_EVERY:
-                    nxt = materialize(nxt)
-                    ckpt, since = nxt, []
-                else:
-                    nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-                if data is not ckpt:
-                    data.unpersist()
-                data = nxt
-        finally:
-            if data is not ckpt:
-                data.unpersist()
+        base = df.select(F.col(fcol).alias("x"), F.col(ycol).cast("double").alias("y"), (F.col(wcol).cast("double") if wcol else F.lit(1.0)).alias("w"))
+        edges = _bin_edges(base, len(base.select("x").first()["x"]), g(self.maxBins))
+        sizes = [len(e) + 1 for e in edges]
+        settings = {p.name: self.getOrDefault(p) for p in self.params if self.isDefined(p)}
+        # All tasks of the job must run at once, so there are no more than the cluster has slots.
+        parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism, -(-base.count() // ROWS_PER_TASK)))
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            context = BarrierTaskContext.get()
+            x, y, w = _binned(batches, edges)
+            rows = _Rows(x, y, w, sizes, _gather_sums(context))
+            init = rows.start(objective, k)
+            trees = [_grow_round(rows, settings, sizes, k) for _ in range(settings["numTrees"])]
+            if context.partitionId() == 0:
+                yield pa.RecordBatch.from_pydict({"fitted": pa.array([pickle.dumps((init, trees))], pa.binary())})
+
+        fitted = base.repartition(parts).mapInArrow(train, "fitted binary", barrier=True).collect()
+        init, trees = pickle.loads(fitted[0]["fitted"])
         for round_trees in trees:
             for tr in round_trees:
                 _to_raw_thresholds(tr, edges)
@@ -268,140 +264,114 @@ class HistogramBooster(Estimator, _BoosterParams, DefaultParamsReadable, Default
         model._set(init=[float(v) for v in init], trees=[[_strip(t) for t in r] for r in trees])
         return model
 
-    def _grow_round(self, binned, bins_cols, margin_cols, objective, k) -> list[dict]:
-        g = self.getOrDefault
-        lam = g(self.regLambda)
-        by_weight = g(self.splitOn) == "weight"
-        lr = g(self.learningRate)
-        max_depth = g(self.maxDepth) or 10**6
-        max_leaves = g(self.maxLeaves) or 10**9
-        min_h, min_rows = g(self.minChildHessian), g(self.minChildRows)
-        partial = [_new_tree() for _ in range(k)]
-        info: list[dict] = [{} for _ in range(k)]  # per class: node -> (totals, best split)
-
-        sizes = self._sizes
-        n_bins = int(max(sizes))
-
-        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-        feature_of = np.repeat(np.arange(len(sizes)), sizes)
-        n_parts = binned.rdd.getNumPartitions()
-
-        def run_pass(targets):
-            job = binned.mapInPandas(
-                _histogram_pass(bins_cols, margin_cols, objective, partial, targets, sizes),
-                "slot int, cell int, g double, h double, n double, w double",
-            )
-            # Per-task histograms are bounded by slots x cells; below the bound they come straight
-            # to the driver (one stage), above it Spark sums them per (slot, cell) first.
-            if n_parts * len(targets) * int(offsets[-1]) > DIRECT_CELLS:
-                job = job.groupBy("slot", "cell").agg(*[F.sum(c).alias(c) for c in ("g", "h", "n", "w")])
-            pdf = job.toPandas()
-            hist = np.zeros((len(targets), len(bins_cols), n_bins, STATS))
-            if len(pdf):
-                grouped = pdf.groupby(["slot", "cell"], sort=False)[["g", "h", "n", "w"]].sum().reset_index()
-                slot = grouped["slot"].to_numpy(dtype=int)
-                cell = grouped["cell"].to_numpy(dtype=int)
-                feat = feature_of[cell]
-                hist[slot, feat, cell - offsets[feat]] = grouped[["g", "h", "n", "w"]].to_numpy()
-            for s, (c, nd) in enumerate(targets):
-                info[c][nd] = _best_split(hist[s], lam, by_weight, min_h, min_rows)
-
-        def split(c, nd):
-            t = partial[c]
-            best = info[c][nd]["best"]
-            f, b = best["feature"], best["bin"]
-            for side in ("left", "right"):
-                t["feature"].append(-1)
-                t["bin"].append(-1)
-                t["threshold"].append(0.0)
-                t["left"].append(-1)
-                t["right"].append(-1)
-                t["value"].append(0.0)
-                t["depth"].append(t["depth"][nd] + 1)
-            t["feature"][nd], t["bin"][nd] = f, b
-            t["left"][nd], t["right"][nd] = len(t["value"]) - 2, len(t["value"]) - 1
-            parent = info[c][nd]
-            info[c][t["left"][nd]] = {"G": best["GL"], "H": best["HL"], "best": None}
-            info[c][t["right"][nd]] = {"G": parent["G"] - best["GL"], "H": parent["H"] - best["HL"], "best": None}
-            return t["left"][nd], t["right"][nd]
-
-        def can_split(c, nd):
-            e = info[c].get(nd)
-            return e is not None and e["best"] is not None and partial[c]["depth"][nd] < max_depth
-
-        run_pass([(c, 0) for c in range(k)])
-        if g(self.growth) == "depthwise":
-            frontier = [(c, 0) for c in range(k)]
-            while frontier:
-                children = []
-                for c, nd in frontier:
-                    if can_split(c, nd):
-                        children.extend((c, ch) for ch in split(c, nd))
-                children = [(c, ch) for c, ch in children if partial[c]["depth"][ch] < max_depth]
-                if children:
-                    run_pass(children)
-                frontier = children
-        else:
-            self._grow_leafwise(list(range(k)), partial, info, run_pass, split, can_split, max_leaves)
-        out = []
-        for c in range(k):
-            t = partial[c]
-            _set_leaf_values(t, info[c], lam, lr)
-            out.append(t)
-        return out
 
-    @staticmethod
-    def _grow_leafwise(classes, partial, info, run_pass, split, can_split, max_leaves):
-        """Best-first growth of one tree per class; every pass serves all classes' trees."""
-        leaves = {c: {0} for c in classes}
-        pending: dict[int, dict[int, tuple[int, int]]] = {c: {} for c in classes}  # speculative splits
-        active = set(classes)
-        while active:
-            targets = []
-            for c in sorted(active):
-                # commit best-first splits whose children are known; stop at the first unknown one
-                progressed = False
-                while len(leaves[c]) < max_leaves:
-                    cand = [nd for nd in leaves[c] if can_split(c, nd)]
-                    if not cand:
-                        break
-                    top = max(cand, key=lambda nd: (info[c][nd]["best"]["gain"], -nd))
-                    if top not in pending[c]:
-                        break
-                    leaves[c].discard(top)
-                    leaves[c].update(pending[c].pop(top))
-                    progressed = True
+def _grow_round(rows: _Rows, settings: dict, sizes: list[int], k: int) -> list[dict]:
+    """One tree for each class, grown on the gradients at the current margins."""
+    lam, lr = settings["regLambda"], settings["learningRate"]
+    by_weight = settings["splitOn"] == "weight"
+    max_depth = settings["maxDepth"] or 10**6
+    max_leaves = settings["maxLeaves"] or 10**9
+    partial = [_new_tree() for _ in range(k)]
+    info: list[dict] = [{} for _ in range(k)]  # per class: node -> (totals, best split)
+    rows.begin_round(settings["objective"], partial)
+
+    def run_pass(targets):
+        for (c, nd), hist in zip(targets, rows.histograms(targets)):
+            info[c][nd] = _best_split(hist, sizes, lam, by_weight, settings["minChildHessian"], settings["minChildRows"])
+
+    def split(c, nd):
+        t = partial[c]
+        best = info[c][nd]["best"]
+        for _ in ("left", "right"):
+            for key, value in (("feature", -1), ("bin", -1), ("threshold", 0.0), ("left", -1), ("right", -1), ("value", 0.0), ("depth", t["depth"][nd] + 1), ("parent", nd)):
+                t[key].append(value)
+        t["feature"][nd], t["bin"][nd] = best["feature"], best["bin"]
+        t["left"][nd], t["right"][nd] = len(t["value"]) - 2, len(t["value"]) - 1
+        parent = info[c][nd]
+        info[c][t["left"][nd]] = {"G": best["GL"], "H": best["HL"], "best": None}
+        info[c][t["right"][nd]] = {"G": parent["G"] - best["GL"], "H": parent["H"] - best["HL"], "best": None}
+        return t["left"][nd], t["right"][nd]
+
+    def can_split(c, nd):
+        e = info[c].get(nd)
+        return e is not None and e["best"] is not None and partial[c]["depth"][nd] < max_depth
+
+    run_pass([(c, 0) for c in range(k)])
+    if settings["growth"] == "depthwise":
+        frontier = [(c, 0) for c in range(k)]
+        while frontier:
+            children = [(c, ch) for c, nd in frontier if can_split(c, nd) for ch in split(c, nd)]
+            frontier = [(c, ch) for c, ch in children if partial[c]["depth"][ch] < max_depth]
+            if frontier:
+                run_pass(frontier)
+    else:
+        _grow_leafwise(list(range(k)), partial, info, run_pass, split, can_split, max_leaves)
+    for c, t in enumerate(partial):
+        _set_leaf_values(t, info[c], lam, lr)
+    rows.end_round()
+    return partial
+
+
+def _grow_leafwise(classes, partial, info, run_pass, split, can_split, max_leaves):
+    """Best-first growth of one tree per class; every pass serves all classes' trees."""
+    leaves = {c: {0} for c in classes}
+    pending: dict[int, dict[int, tuple[int, int]]] = {c: {} for c in classes}  # speculative splits
+    active = set(classes)
+    while active:
+        targets = []
+        for c in sorted(active):
+            # commit best-first splits whose children are known; stop at the first unknown one
+            progressed = False
+            while len(leaves[c]) < max_leaves:
                 cand = [nd for nd in leaves[c] if can_split(c, nd)]
-                if len(leaves[c]) >= max_leaves or not cand:
-                    active.discard(c)
-                    continue
-                budget = max_leaves - len(leaves[c])
-                cand.sort(key=lambda nd: (-info[c][nd]["best"]["gain"], nd))
-                expand = [nd for nd in cand[:budget] if nd not in pending[c]]
-                if not expand and not progressed:
-                    active.discard(c)
-                    continue
-                for nd in expand:
-                    kids = split(c, nd)
-                    pending[c][nd] = kids
-                    targets.extend((c, ch) for ch in kids)
-            if targets:
-                run_pass(targets)
-        # undo speculative splits that best-first order never took
-        for c in classes:
-            t = partial[c]
-            for nd in pending[c]:
-                t["feature"][nd], t["bin"][nd], t["left"][nd], t["right"][nd] = -1, -1, -1, -1
-
-
-def _best_split(hist: np.ndarray, lam: float, by_weight: bool, min_h: float, min_rows: int) -> dict:
-    """Totals of a node and its best (feature, bin) split from its (feature, bin, stat) histogram."""
-    tot = hist[0].sum(axis=0)
+                if not cand:
+                    break
+                top = max(cand, key=lambda nd: (info[c][nd]["best"]["gain"], -nd))
+                if top not in pending[c]:
+                    break
+                leaves[c].discard(top)
+                leaves[c].update(pending[c].pop(top))
+                progressed = True
+            cand = [nd for nd in leaves[c] if can_split(c, nd)]
+            if len(leaves[c]) >= max_leaves or not cand:
+                active.discard(c)
+                continue
+            budget = max_leaves - len(leaves[c])
+            cand.sort(key=lambda nd: (-info[c][nd]["best"]["gain"], nd))
+            expand = [nd for nd in cand[:budget] if nd not in pending[c]]
+            if not expand and not progressed:
+                active.discard(c)
+                continue
+            for nd in expand:
+                kids = split(c, nd)
+                pending[c][nd] = kids
+                targets.extend((c, ch) for ch in kids)
+        if targets:
+            run_pass(targets)
+    # undo speculative splits that best-first order never took
+    for c in classes:
+        t = partial[c]
+        for nd in pending[c]:
+            t["feature"][nd], t["bin"][nd], t["left"][nd], t["right"][nd] = -1, -1, -1, -1
+
+
+
+
+def _best_split(hist: np.ndarray, sizes: list[int], lam: float, by_weight: bool, min_h: float, min_rows: int) -> dict:
+    """Totals of a node and its best (feature, bin) split from its sums per bin of every feature."""
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    tot = hist[: offsets[1]].sum(axis=0)
     G, H, N, W = tot
     denom = (W if by_weight else H) + lam
     parent = G * G / denom if denom > 0 else 0.0
-    cum = np.cumsum(hist, axis=1)[:, :-1, :]  # left side when splitting after bin j
-    gl, hl, nl, wl = (cum[..., i] for i in range(STATS))
+    run = np.concatenate((np.zeros((1, STATS)), np.cumsum(hist, axis=0)))
+    feature = np.repeat(np.arange(len(sizes)), sizes)
+    last = np.zeros(len(hist), bool)
+    last[offsets[1:] - 1] = True
+    left = (run[1:] - run[offsets[feature]])[~last]  # left side when splitting after each bin but the last
+    feature, place = feature[~last], (np.arange(len(hist)) - offsets[feature])[~last]
+    gl, hl, nl, wl = left.T
+    nl = np.round(nl)
     gr, hr, nr, wr = G - gl, H - hl, N - nl, W - wl
     sl = (wl if by_weight else hl) + lam
     sr = (wr if by_weight else hr) + lam
@@ -411,8 +381,8 @@ def _best_split(hist: np.ndarray, lam: float, by_weight: bool, min_h: float, min
     gain = np.where(ok & np.isfinite(gain), gain, -np.inf)
     best = None
     if gain.size and np.max(gain) > 1e-12:
-        f, b = np.unravel_index(int(np.argmax(gain)), gain.shape)
-        best = {"feature": int(f), "bin": int(b), "gain": float(gain[f, b]), "GL": float(gl[f, b]), "HL": float(hl[f, b])}
+        i = int(np.argmax(gain))
+        best = {"feature": int(feature[i]), "bin": int(place[i]), "gain": float(gain[i]), "GL": float(gl[i]), "HL": float(hl[i])}
     return {"G": float(G), "H": float(H), "N": float(N), "W": float(W), "best": best}
 
 
@@ -426,40 +396,24 @@ def _set_leaf_values(tree: dict, info: dict, lam: float, lr: float) -> None:
 
 
 def _bin_edges(base: DataFrame, n_feat: int, max_bins: int) -> list[np.ndarray]:
-    """Distinct approximate quantiles of each feature (at most max_bins − 1 cut values)."""
+    """Cut values of each feature: distinct approximate quantiles below the largest value."""
     cols = [F.col("x")[i].alias(f"f{i}") for i in range(n_feat)]
     wide = base.select(*cols)
     probs = [i / (max_bins - 1) for i in range(1, max_bins - 1)]
     qs = wide.approxQuantile([f"f{i}" for i in range(n_feat)], [0.0] + probs + [1.0], 1.0 / (4 * max_bins))
-    return [np.unique(np.asarray(q, dtype=float)) for q in qs]
-
-
-def _bin_rows(base: DataFrame, edges: list[np.ndarray], bins_cols: list[str]) -> DataFrame:
-    schema = ", ".join(f"{c} short" for c in bins_cols) + ", y double, w double"
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            x = np.stack(b["x"].to_numpy()) if len(b) else np.zeros((0, len(edges)))
-            out = {c: np.searchsorted(edges[i], x[:, i], side="left").astype(np.int16) for i, c in enumerate(bins_cols)}
-            out["y"] = b["y"].to_numpy(dtype=float)
-            out["w"] = b["w"].to_numpy(dtype=float)
-            yield pd.DataFrame(out)
-
-    return base.mapInPandas(run, schema)
-
-
-def _initial_scores(binned: DataFrame, objective: str, k: int) -> np.ndarray:
-    if objective == "squared":
-        s = binned.agg((F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("m")).first()
-        return np.array([float(s["m"])])
-    if objective == "binary":
-        s = binned.agg(F.sum(F.col("y") * F.col("w")).alias("p"), F.sum((1 - F.col("y")) * F.col("w")).alias("q")).first()
-        return np.array([math.log(max(s["p"], 1e-12) / max(s["q"], 1e-12))])
-    rows = binned.groupBy("y").agg(F.sum("w").alias("w")).collect()
-    w = np.full(k, 1e-12)
-    for r in rows:
-        w[int(r["y"])] += r["w"]
-    return np.log(w / w.sum())
+    return [np.unique(np.asarray(q, dtype=float))[:-1] for q in qs]
+
+
+def _binned(batches: Iterator[pa.RecordBatch], edges: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The task's rows as bin numbers, labels and weights."""
+    kind = np.uint8 if max(map(len, edges)) < 256 else np.int16
+    x, y, w = [np.zeros((0, len(edges)), kind)], [np.zeros(0)], [np.zeros(0)]
+    for batch in batches:
+        raw = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, len(edges))
+        x.append(np.stack([np.searchsorted(e, raw[:, i], side="left").astype(kind) for i, e in enumerate(edges)], axis=1))
+        y.append(batch.column("y").to_numpy(zero_copy_only=False))
+        w.append(batch.column("w").to_numpy(zero_copy_only=False))
+    return np.concatenate(x), np.concatenate(y), np.concatenate(w)
 
 
 def _to_raw_thresholds(tree: dict, edges: list[np.ndarray]) -> None:
