@@ -37,8 +37,9 @@ from pyspark.sql import types as T
 from tabsmith.session import ship_package
 
 STATS = 4  # gradient, hessian, rows, weight
-# Least training rows for one more task; more tasks than this gives would mostly wait for each other.
-ROWS_PER_TASK = 20_000
+# Training rows that are worth one more task: Spark takes about a second for each exchange between
+# tasks, in which one task sums a few hundred thousand rows.
+ROWS_PER_TASK = 500_000
 
 
 class _BoosterParams(Params):

@@ -26,7 +26,6 @@ from tabsmith.operators.learners.kernel import NystromSVC, NystromSVR
 from tabsmith.operators.learners.neighbours import NearestNeighbours
 
 # MLlib trees are grown to at most this depth where an unlimited depth is asked for.
-FOREST_MAX_DEPTH = 20
 TREE_MAX_DEPTH = 30
 TREE_BINS = 128
 # Memory for split statistics per pass; more nodes are grown per pass with more memory.
@@ -110,7 +109,7 @@ def _rf_clf(p: dict, ctx: Context) -> list:
             numTrees=int(p["n_estimators"]),
             featureSubsetStrategy={"all": "all"}.get(p["max_features"], p["max_features"]),
             minInstancesPerNode=int(p["min_samples_leaf"]),
-            maxDepth=FOREST_MAX_DEPTH,
+            maxDepth=TREE_MAX_DEPTH,
             maxBins=TREE_BINS,
             impurity="gini",
             seed=42,
@@ -150,7 +149,7 @@ def _svc(p: dict, ctx: Context) -> list:
 
 
 def _knn_clf(p: dict, ctx: Context) -> list:
-    return [NearestNeighbours(k=int(p["n_neighbors"]), featuresCol="features_array", labelCol="label", keyCol=ctx.key, mode="vote")]
+    return [NearestNeighbours(k=int(p["n_neighbors"]), featuresCol="features_array", labelCol="label", keyCol=ctx.key, mode="vote", numClasses=ctx.n_classes)]
 
 
 def _nb(p: dict, ctx: Context) -> list:
@@ -174,7 +173,7 @@ def _rf_reg(p: dict, ctx: Context) -> list:
             numTrees=int(p["n_estimators"]),
             featureSubsetStrategy={"all": "all"}.get(p["max_features"], p["max_features"]),
             minInstancesPerNode=int(p["min_samples_leaf"]),
-            maxDepth=FOREST_MAX_DEPTH,
+            maxDepth=TREE_MAX_DEPTH,
             maxBins=TREE_BINS,
             seed=42,
             cacheNodeIds=True,

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,22 +37,31 @@ class NearestNeighbours(Estimator):
     keyCol = Param(Params._dummy(), "keyCol", "row key for tie-breaks", TypeConverters.toString)
     mode = Param(Params._dummy(), "mode", "vote (class share) or mean", TypeConverters.toString)
 
+    numClasses = Param(Params._dummy(), "numClasses", "classes to vote for", TypeConverters.toInt)
+
     @keyword_only
-    def __init__(self, *, k=5, featuresCol="features_array", labelCol="label", keyCol="app_id", mode="vote") -> None:
+    def __init__(self, *, k=5, featuresCol="features_array", labelCol="label", keyCol="app_id", mode="vote", numClasses=2) -> None:
         super().__init__()
-        self._setDefault(k=5, featuresCol="features_array", labelCol="label", keyCol="app_id", mode="vote")
+        self._setDefault(k=5, featuresCol="features_array", labelCol="label", keyCol="app_id", mode="vote", numClasses=2)
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "NearestNeighboursModel":
         g = self.getOrDefault
         train = df.select(F.col(g(self.keyCol)).alias("_key"), F.col(g(self.featuresCol)).alias("_x"), F.col(g(self.labelCol)).cast("double").alias("_y"))
-        return NearestNeighboursModel(train, g(self.k), g(self.featuresCol), g(self.keyCol), g(self.mode))
+        return NearestNeighboursModel(train, g(self.k), g(self.featuresCol), g(self.keyCol), g(self.mode), g(self.numClasses))
 
 
-class NearestNeighboursModel(Model):
-    def __init__(self, train: DataFrame, k: int, features: str, key: str, mode: str) -> None:
+class NearestNeighboursModel(Model, MLWritable, MLReadable):
+    def __init__(self, train: DataFrame, k: int, features: str, key: str, mode: str, n_classes: int = 2) -> None:
         super().__init__()
-        self.train, self.k, self.features, self.key, self.mode = train, k, features, key, mode
+        self.train, self.k, self.features, self.key, self.mode, self.n_classes = train, k, features, key, mode, n_classes
+
+    def write(self) -> MLWriter:
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _ModelReader()
 
     def neighbours(self, df: DataFrame) -> DataFrame:
         """(query key, training key, label, d2) for the k nearest training rows of each query key."""
@@ -109,10 +119,28 @@ class NearestNeighboursModel(Model):
             agg = best.groupBy("_qid").agg(F.avg("_y").alias("prediction"))
             scored = agg.select("_qid", "prediction")
         else:
-            agg = best.groupBy("_qid").agg(F.avg((F.col("_y") == 1.0).cast("double")).alias("_p1"))
-            scored = agg.select(
-                "_qid",
-                F.array(F.lit(1.0) - F.col("_p1"), F.col("_p1")).alias("probs"),
-                (F.col("_p1") > 0.5).cast("double").alias("prediction"),
-            )
+            shares = [F.avg((F.col("_y") == float(c)).cast("double")) for c in range(self.n_classes)]
+            agg = best.groupBy("_qid").agg(F.array(*shares).alias("probs"))
+            # the largest share wins, ties go to the earlier class
+            scored = agg.select("_qid", "probs", (F.array_position("probs", F.array_max("probs")) - 1).cast("double").alias("prediction"))
         return df.join(scored.withColumnRenamed("_qid", self.key), self.key)
+
+
+class _ModelWriter(MLWriter):
+    """Saves the settings as metadata and the training rows as a table."""
+
+    def __init__(self, model: NearestNeighboursModel):
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        m = self.model
+        settings = {"k": m.k, "features": m.features, "key": m.key, "mode": m.mode, "n_classes": m.n_classes}
+        DefaultParamsWriter.saveMetadata(m, path, self.sparkSession, extraMetadata={"settings": settings})
+        m.train.write.parquet(f"{path}/rows")
+
+
+class _ModelReader(MLReader):
+    def load(self, path: str) -> NearestNeighboursModel:
+        settings = DefaultParamsReader.loadMetadata(path, self.sparkSession)["settings"]
+        return NearestNeighboursModel(self.sparkSession.read.parquet(f"{path}/rows"), **settings)

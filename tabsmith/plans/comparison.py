@@ -1,7 +1,7 @@
 """Model comparison, tuning and persistence jobs on the loan applications.
 
-A comparison writes its working split once (with a stable row id and label codes), fits every
-model concurrently on the shared training rows, and writes each model's held-out predictions
+A comparison writes its working split once (with a stable row id and label codes), tunes one model
+after another on the shared training rows (the folds of one model run at once), and writes each model's held-out predictions
 when it finishes. A rerun over the same folder skips models whose predictions are already
 written, so an interrupted job resumes without refitting them. The predictions are stored in the
 same shape as earlier runs (a run catalog plus per-record scores), so the leaderboard, curves and
@@ -11,7 +11,6 @@ confusion matrices come from the same evaluation code as stored runs.
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,6 @@ from tabsmith.session import path_exists, scratch_path
 
 CLASSIFIER_ORDER = list(CLASSIFIERS)
 REGRESSOR_ORDER = list(REGRESSORS)
-PARALLEL_FITS = 4
 # Concurrent fits in a random search; forest jobs leave cores idle between their small stages.
 SEARCH_PARALLELISM = 8
 
@@ -54,19 +52,20 @@ def _catalog(spark: SparkSession, names: list[str], task: str, target: str, labe
     )
 
 
-def _fit_all(names: list[str], fit_one, parallelism: int, max_models: int | None) -> None:
-    todo = names if max_models is None else names[:max_models]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        for _ in pool.map(fit_one, todo):
-            pass
+def _tuned(train: DataFrame, name: str, out: str, grids: dict[str, list[dict]], target: str, key: str, folds: int, numeric: list[str], categorical: list[str]) -> modeling.FittedModel:
+    """Cross-validate a model's candidates, write the fold scores and refit the best on all training rows."""
+    task = CLASSIFIERS.get(name) or REGRESSORS[name]
+    candidates = grids.get(name) or [task.defaults]
+    score = tuning.accuracy_score if task.task == "classification" else tuning.neg_mse_score
+    _, scores, fitted = tuning.search(train, name, candidates, numeric, categorical, target, key, folds, score, folds)
+    rows = [(name, c, tuning.params_map(candidates[c]), f, s) for c, f, s in scores]
+    train.sparkSession.createDataFrame(rows, "model string, candidate int, params map<string,string>, fold int, score double").write.mode("overwrite").parquet(f"{out}/fold_scores/{name}")
+    return fitted
 
 
-def _try_save(fitted: modeling.FittedModel, path: str) -> bool:
-    try:
-        fitted.save(path)
-        return True
-    except Exception:
-        return False
+def _settings(spark: SparkSession, out: str, name: str) -> dict[str, str]:
+    """The settings that a finished model was saved with."""
+    return json.loads(spark.read.text(f"{out}/models/{name}/meta").first()[0])["params"]
 
 
 def write_classifier_comparison(
@@ -77,10 +76,15 @@ def write_classifier_comparison(
     target: str = BINARY_TARGET,
     interest: list[str] | None = None,
     threshold_metric: str = "accuracy",
-    parallelism: int = PARALLEL_FITS,
     max_models: int | None = None,
+    grids: dict[str, list[dict]] | None = None,
+    folds: int = 5,
 ) -> DataFrame:
-    """Split, rebalance per model, fit, pick thresholds and rank all classifiers on one holdout."""
+    """Split, rebalance per model, tune, pick thresholds and rank all classifiers on one holdout.
+
+    Models are fitted one after another, in order; ``grids`` lists the settings to try for each
+    (default: its usual settings alone), judged on ``folds`` folds. ``max_models`` stops after so many.
+    """
     names = names or CLASSIFIER_ORDER
     split = _write_split(spark, folder, out, target, stratified=True)
     train, test = split.filter(~F.col("is_test")), split.filter(F.col("is_test"))
@@ -92,7 +96,7 @@ def write_classifier_comparison(
         pred_path = f"{out}/predictions/{name}"
         if path_exists(spark, f"{pred_path}/_SUCCESS"):
             return
-        fitted = modeling.fit_model(train, name, NUMERIC, CATEGORICAL, target, KEY[0], labels=labels)
+        fitted = _tuned(train, name, out, grids or {}, target, KEY[0], folds, NUMERIC, CATEGORICAL)
         scored = fitted.score(test).select(
             F.lit(names.index(name)).cast("long").alias("run_id"),
             F.col("row_id").alias("record_id"),
@@ -101,10 +105,11 @@ def write_classifier_comparison(
             "probs",
             F.current_timestamp().alias("scored_at"),
         )
-        _try_save(fitted, f"{out}/models/{name}")
+        fitted.save(f"{out}/models/{name}")
         scored.write.mode("overwrite").parquet(pred_path)
 
-    _fit_all(names, fit_one, parallelism, max_models)
+    for name in names[:max_models]:
+        fit_one(name)
     done = [n for n in names if path_exists(spark, f"{out}/predictions/{n}/_SUCCESS")]
     catalog = _catalog(spark, names, "classification", target, texts, interest, threshold_metric)
     scores = spark.read.parquet(*[f"{out}/predictions/{n}" for n in done])
@@ -119,7 +124,7 @@ def write_classifier_comparison(
         .join(thresholds, "run_id", "left")
     )
     params = spark.createDataFrame(
-        [(i, tuning.params_map(CLASSIFIERS[n].defaults)) for i, n in enumerate(names)], "run_id long, best_params map<string,string>"
+        [(i, _settings(spark, out, n)) for i, n in enumerate(names) if n in done], "run_id long, best_params map<string,string>"
     )
     board = board.join(params, "run_id").orderBy(F.col("accuracy").desc(), "run_id")
     board = board.select("model", "accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc", "threshold", "best_params")
@@ -146,10 +151,14 @@ def write_regressor_comparison(
     out: str,
     names: list[str] | None = None,
     target: str = VALUE_TARGET,
-    parallelism: int = PARALLEL_FITS,
     max_models: int | None = None,
+    grids: dict[str, list[dict]] | None = None,
+    folds: int = 5,
 ) -> DataFrame:
-    """Split, test target normality, fit and rank all regressors on one holdout."""
+    """Split, test target normality, tune and rank all regressors on one holdout.
+
+    Models are fitted as in ``write_classifier_comparison``.
+    """
     names = names or REGRESSOR_ORDER
     split = _write_split(spark, folder, out, target, stratified=False)
     train, test = split.filter(~F.col("is_test")), split.filter(F.col("is_test"))
@@ -163,26 +172,27 @@ def write_regressor_comparison(
         pred_path = f"{out}/predictions/{name}"
         if path_exists(spark, f"{pred_path}/_SUCCESS"):
             return
-        fitted = modeling.fit_model(train, name, NUMERIC, CATEGORICAL, target, KEY[0])
+        fitted = _tuned(train, name, out, grids or {}, target, KEY[0], folds, NUMERIC, CATEGORICAL)
         scored = fitted.score(test).select(
             F.lit(names.index(name)).cast("long").alias("run_id"),
             F.col("row_id").alias("record_id"),
             F.col(target).cast("double").alias("actual"),
             F.col("predicted").cast("double").alias("predicted"),
         )
+        fitted.save(f"{out}/models/{name}")
+        scored.write.mode("overwrite").parquet(pred_path)
         spark.createDataFrame([(name, datetime.now(timezone.utc))], "model string, fitted_at timestamp").write.mode("append").parquet(
             f"{out}/fit_log"
         )
-        _try_save(fitted, f"{out}/models/{name}")
-        scored.write.mode("overwrite").parquet(pred_path)
 
-    _fit_all(names, fit_one, parallelism, max_models)
+    for name in names[:max_models]:
+        fit_one(name)
     done = [n for n in names if path_exists(spark, f"{out}/predictions/{n}/_SUCCESS")]
     catalog = _catalog(spark, names, "regression", target, None, None, None)
     preds = spark.read.parquet(*[f"{out}/predictions/{n}" for n in done])
     metrics = ev.regression_metrics(preds, catalog)
     params = spark.createDataFrame(
-        [(i, tuning.params_map(REGRESSORS[n].defaults)) for i, n in enumerate(names)], "run_id long, best_params map<string,string>"
+        [(i, _settings(spark, out, n)) for i, n in enumerate(names) if n in done], "run_id long, best_params map<string,string>"
     )
     board = metrics.join(params, "run_id").orderBy(F.col("r2").desc(), "run_id").select(
         F.col("model_name").alias("model"), "mse", "rmse", "mae", "r2", "best_params"
