@@ -131,26 +131,25 @@ class LeastSquaresRegressor(Estimator, _ArrayLearnerParams, DefaultParamsReadabl
         m = moments(wide, cols)
         if self.getOrDefault(self.fitIntercept):
             cxx, cxy = m.cov[:d, :d], m.cov[:d, d]
-            w = min_norm_solve(cxx, cxy, m.n)
+            w = min_norm_solve(cxx, cxy)
             b = float(m.mean[d] - m.mean[:d] @ w)
         else:
             g = m.raw_gram() / max(m.n, 1)
-            w = min_norm_solve(g[:d, :d], g[:d, d], m.n)
+            w = min_norm_solve(g[:d, :d], g[:d, d])
             b = 0.0
         model = LinearModel(featuresCol=fcol)
         model._set(coefficients=[float(v) for v in w], intercept=b)
         return model
 
 
-def min_norm_solve(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+def min_norm_solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Minimum-norm solution of the normal equations a·w = b (a = XᵀX / n, symmetric PSD).
 
-    Directions whose singular value of X falls below eps·max(n, d) of the largest are dropped,
-    the same cut-off as a least-squares solver on X itself.
+    Directions whose eigenvalue is within the rounding noise of XᵀX, about eps·d of the largest, are
+    dropped: collinear columns leave such eigenvalues instead of exact zeros.
     """
     vals, vecs = np.linalg.eigh(a)
-    sv = np.sqrt(np.clip(vals, 0.0, None) * max(n, 1))
-    keep = sv > np.finfo(float).eps * max(n, a.shape[0]) * (sv.max() if sv.size else 0.0)
+    keep = vals > 8 * np.finfo(float).eps * a.shape[0] * vals.max(initial=0.0)
     inv = np.zeros_like(vals)
     inv[keep] = 1.0 / vals[keep]
     return vecs @ (inv * (vecs.T @ b))

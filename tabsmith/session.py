@@ -30,14 +30,17 @@ def local_session(app_name: str = "tabsmith", cores: str = "*", shuffle_partitio
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting names shared storage that every executor can reach. Only when it is
-    unset (a local run or a test) does this pick a fresh private folder and record it in the session.
+    On a cluster the setting must name shared storage that every executor can reach. A session on
+    this machine alone may leave it unset; it then gets a private folder for as long as it runs.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tabsmith-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -133,3 +133,30 @@ def test_multiclass_best_first_booster(spark):
     assert np.allclose(probs.sum(axis=1), 1.0, atol=1e-9)
     acc = np.mean([r["prediction"] == r["label"] for r in out])
     assert acc > 0.9
+
+
+def test_nearest_neighbours_vote_over_three_classes_and_survive_saving(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    y = np.repeat([0.0, 1.0, 2.0], 40)
+    frame = _frame(spark, rng.normal(size=(120, 2)) + 8 * y[:, None], y)
+    model = PipelineModel([NearestNeighbours(k=5, numClasses=3).fit(frame)])
+    model.save(str(tmp_path / "model"))
+    for m in (model, PipelineModel.load(str(tmp_path / "model"))):
+        rows = m.transform(frame).collect()
+        assert all(r["prediction"] == r["label"] and len(r["probs"]) == 3 for r in rows)
+
+
+def test_booster_grows_the_same_trees_in_one_task_and_in_two(spark, monkeypatch):
+    from tabsmith.operators.learners import booster
+
+    rng = np.random.default_rng(8)
+    x = np.column_stack([rng.normal(size=600), rng.integers(0, 2, 600), rng.integers(0, 5, 600)])
+    frame = _frame(spark, x, (x[:, 0] + x[:, 1] > 0.5).astype(float))
+    fitted = []
+    for rows in (1000, 300):
+        monkeypatch.setattr(booster, "ROWS_PER_TASK", rows)
+        m = HistogramBooster(growth="leafwise", numTrees=2, maxLeaves=4, maxDepth=0, minChildHessian=1e-3).fit(frame)
+        fitted.append(m.getOrDefault(m.trees))
+    for (one,), (two,) in zip(*fitted):
+        assert one["feature"] == two["feature"]
+        assert np.allclose(one["threshold"], two["threshold"]) and np.allclose(one["value"], two["value"])
