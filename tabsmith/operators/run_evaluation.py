@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabsmith.functions.joins import broadcast_if_small
+from tabsmith.functions.joins import broadcast_if_few, broadcast_if_small
 from tabsmith.functions.ordering import neighbour, ordered_running
 from tabsmith.session import materialize
 
@@ -50,13 +50,9 @@ def regression_runs(model_runs: DataFrame) -> DataFrame:
 
 
 def interest_score(classes: Column, probs: Column, interest: Column) -> Column:
-    """Sum of the probabilities at the positions whose class is an interest class."""
-    picked = F.zip_with(
-        classes, probs, lambda c, p: F.when(F.array_contains(interest, c), F.coalesce(p, F.lit(0.0))).otherwise(F.lit(0.0))
-    )
-    return F.when(probs.isNull(), F.lit(None).cast("double")).otherwise(
-        F.aggregate(picked, F.lit(0.0), lambda acc, x: acc + x)
-    )
+    """Sum of the probabilities at the positions of interest classes; null if any of them is missing."""
+    picked = F.zip_with(classes, probs, lambda c, p: F.when(F.array_contains(interest, c), p).otherwise(F.lit(0.0)))
+    return F.aggregate(picked, F.lit(0.0), lambda acc, x: acc + x)
 
 
 def binarize_interest_classes(class_scores: DataFrame, model_runs: DataFrame, keep_repeats: bool = True) -> DataFrame:
@@ -144,13 +140,14 @@ def _metric_value(metric: Column) -> Column:
     )
 
 
-def optimal_threshold(class_scores: DataFrame, model_runs: DataFrame) -> DataFrame:
+def optimal_threshold(class_scores: DataFrame, model_runs: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Per classification run: the distinct score maximising its threshold metric, ties to the lowest.
 
     Runs with interest classes but no probabilities get 0.5; runs without interest classes get null.
+    ``counts`` are the runs' sweep counts, if they are at hand already.
     """
     runs = classification_runs(model_runs)
-    swept = with_sweep_metrics(sweep_counts(binary_scores(class_scores, model_runs)))
+    swept = with_sweep_metrics(counts if counts is not None else sweep_counts(binary_scores(class_scores, model_runs)))
     metric_of = broadcast_if_small(runs.select("run_id", "threshold_metric"))
     best = (
         swept.join(metric_of, "run_id")
@@ -169,15 +166,16 @@ def optimal_threshold(class_scores: DataFrame, model_runs: DataFrame) -> DataFra
     return out.select("run_id", F.col("threshold_metric").alias("metric"), threshold.alias("threshold"), value.alias("value"))
 
 
-def final_predictions(class_scores: DataFrame, model_runs: DataFrame) -> DataFrame:
+def final_predictions(class_scores: DataFrame, model_runs: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """(run_id, record_id, truth, pred) per classification run and distinct record.
 
     Binary runs predict '1' when the interest score reaches the run's optimal threshold; runs
     with interest classes but no probabilities (and records of binary runs whose probabilities
     are missing) binarise the predicted label; other runs keep actual and predicted as they are.
+    ``counts`` are the runs' sweep counts, if they are at hand already.
     """
     runs = classification_runs(model_runs)
-    thresholds = broadcast_if_small(optimal_threshold(class_scores, model_runs).select("run_id", "threshold"))
+    thresholds = broadcast_if_few(optimal_threshold(class_scores, model_runs, counts).select("run_id", "threshold"))
     rows = class_scores.dropDuplicates(RUN_KEY).join(broadcast_if_small(runs), "run_id").join(thresholds, "run_id", "left")
     interest = F.col("interest_classes")
     truth = F.when(
@@ -279,7 +277,10 @@ def roc_auc(class_scores: DataFrame, model_runs: DataFrame) -> DataFrame:
 
 def roc_curve(class_scores: DataFrame, model_runs: DataFrame) -> DataFrame:
     """ROC points with interior points dropped when both fp and tp are midway between neighbours."""
-    counts = sweep_counts(binary_scores(class_scores, model_runs))
+    return reduced_roc(sweep_counts(binary_scores(class_scores, model_runs)))
+
+
+def reduced_roc(counts: DataFrame) -> DataFrame:
     last = counts.groupBy("run_id").agg(F.max("position").alias("last"))
     pts = neighbour(counts, ["run_id"], "position", ["fp", "tp"], -1, "_prev")
     pts = neighbour(pts, ["run_id"], "position", ["fp", "tp"], 1, "_next").join(last, "run_id")
@@ -339,6 +340,10 @@ def pr_auc(class_scores: DataFrame, model_runs: DataFrame) -> DataFrame:
 
 def roc_comparison(class_scores: DataFrame, model_runs: DataFrame) -> DataFrame:
     """Every binary run's ROC points (none dropped) with its AUC and interest/complement classes."""
+    return named_roc(roc_points(sweep_counts(binary_scores(class_scores, model_runs))), model_runs)
+
+
+def named_roc(points: DataFrame, model_runs: DataFrame) -> DataFrame:
     runs = classification_runs(model_runs).filter("is_binary")
     interest = F.col("interest_classes")
     names = runs.select(
@@ -347,8 +352,7 @@ def roc_comparison(class_scores: DataFrame, model_runs: DataFrame) -> DataFrame:
         F.array_join(F.filter("classes", lambda c: F.array_contains(interest, c)), ", ").alias("interest"),
         F.array_join(F.filter("classes", lambda c: ~F.array_contains(interest, c)), ", ").alias("complement"),
     )
-    points = roc_points(sweep_counts(binary_scores(class_scores, model_runs)))
-    aucs = roc_auc_from_points(points)
+    aucs = broadcast_if_few(roc_auc_from_points(points))
     return (
         points.join(aucs, "run_id")
         .join(broadcast_if_small(names), "run_id")
@@ -390,24 +394,23 @@ def regression_pairs(value_preds: DataFrame, model_runs: DataFrame) -> DataFrame
 def regression_metrics(value_preds: DataFrame, model_runs: DataFrame) -> DataFrame:
     """n, n_missing, MSE, RMSE, MAE and R² per regression run over rows with a prediction."""
     pairs = regression_pairs(value_preds, model_runs)
-    missing = pairs.groupBy("run_id").agg(F.count_if(F.col("predicted").isNull()).alias("n_missing"))
-    scored = pairs.filter(F.col("predicted").isNotNull())
-    means = scored.groupBy("run_id").agg(F.avg("actual").alias("mean_actual"))
     err = F.col("actual") - F.col("predicted")
+    n = F.count("predicted")
     sums = (
-        scored.join(means, "run_id")
-        .groupBy("run_id", "model_name")
+        pairs.groupBy("run_id", "model_name")
         .agg(
-            F.count(F.lit(1)).alias("n"),
+            n.alias("n"),
+            F.count_if(F.col("predicted").isNull()).alias("n_missing"),
             F.sum(err * err).alias("sse"),
             F.sum(F.abs(err)).alias("sae"),
-            F.sum((F.col("actual") - F.col("mean_actual")) ** 2).alias("sst"),
+            (n * F.var_pop(F.when(F.col("predicted").isNotNull(), F.col("actual")))).alias("sst"),
         )
+        .filter("n > 0")
     )
     r2 = F.when(F.col("sst") == 0, F.when(F.col("sse") == 0, F.lit(1.0)).otherwise(F.lit(0.0))).otherwise(
         F.lit(1.0) - F.col("sse") / F.col("sst")
     )
-    return sums.join(missing, "run_id").select(
+    return sums.select(
         "run_id",
         "model_name",
         F.col("n").cast("long").alias("n"),
@@ -425,7 +428,11 @@ def _long_metrics(metrics: DataFrame, names: list[str]) -> DataFrame:
 
 def metric_extremes(value_preds: DataFrame, model_runs: DataFrame) -> DataFrame:
     """Each run's mse, rmse, mae and r2 with flags for the largest and smallest value over runs."""
-    long = _long_metrics(regression_metrics(value_preds, model_runs), ["mse", "rmse", "mae", "r2"])
+    return extremes(regression_metrics(value_preds, model_runs))
+
+
+def extremes(metrics: DataFrame) -> DataFrame:
+    long = _long_metrics(metrics, ["mse", "rmse", "mae", "r2"])
     per_metric = Window.partitionBy("metric")
     return long.select(
         "run_id",
@@ -439,7 +446,10 @@ def metric_extremes(value_preds: DataFrame, model_runs: DataFrame) -> DataFrame:
 
 def error_comparison(value_preds: DataFrame, model_runs: DataFrame) -> DataFrame:
     """RMSE and MAE per run in long form; position orders runs by ascending RMSE, ties by run id."""
-    metrics = regression_metrics(value_preds, model_runs)
+    return errors_by_run(regression_metrics(value_preds, model_runs))
+
+
+def errors_by_run(metrics: DataFrame) -> DataFrame:
     ranked = metrics.withColumn("position", F.row_number().over(Window.orderBy("rmse", "run_id")))
     long = ranked.unpivot(["run_id", "model_name", "position"], ["rmse", "mae"], "metric", "value")
     return long.select("run_id", "model_name", "metric", "value", F.col("position").cast("int").alias("position"))
@@ -458,7 +468,7 @@ def actual_vs_predicted(value_preds: DataFrame, model_runs: DataFrame, bins: int
         return F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.least(raw, F.lit(bins)))
 
     return (
-        scored.join(bounds, "run_id")
+        scored.join(broadcast_if_few(bounds), "run_id")
         .groupBy("run_id", cell(F.col("actual")).alias("ax"), cell(F.col("predicted")).alias("py"), "lo", "hi")
         .agg(F.count(F.lit(1)).alias("count"))
         .select("run_id", "ax", "py", "count", "lo", "hi")
@@ -472,16 +482,21 @@ def actual_vs_predicted(value_preds: DataFrame, model_runs: DataFrame, bins: int
 
 def run_scores(class_scores: DataFrame, value_preds: DataFrame, model_runs: DataFrame) -> DataFrame:
     """(run_id, metric, value): holdout accuracy of classification runs and R² of regression runs."""
-    acc = accuracy(final_predictions(class_scores, model_runs)).select(
-        "run_id", F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value")
-    )
-    r2 = regression_metrics(value_preds, model_runs).select("run_id", F.lit("r2").alias("metric"), F.col("r2").alias("value"))
-    return acc.unionByName(r2)
+    return headline_scores(accuracy(final_predictions(class_scores, model_runs)), regression_metrics(value_preds, model_runs))
+
+
+def headline_scores(accuracies: DataFrame, metrics: DataFrame) -> DataFrame:
+    acc = accuracies.select("run_id", F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value"))
+    return acc.unionByName(metrics.select("run_id", F.lit("r2").alias("metric"), F.col("r2").alias("value")))
 
 
 def leaderboard(class_scores: DataFrame, value_preds: DataFrame, model_runs: DataFrame) -> DataFrame:
     """Runs ranked within (task, target): rank 1 is the highest value, ties to the earlier start."""
-    scored = run_scores(class_scores, value_preds, model_runs).join(
+    return rank_runs(run_scores(class_scores, value_preds, model_runs), model_runs)
+
+
+def rank_runs(scores: DataFrame, model_runs: DataFrame) -> DataFrame:
+    scored = scores.join(
         model_runs.select("run_id", "model_name", "task", "target", "started_at"), "run_id"
     )
     order = Window.partitionBy("task", "target").orderBy(F.col("value").desc(), F.col("started_at").asc(), F.col("run_id").asc())

@@ -13,7 +13,8 @@ scores AS (SELECT DISTINCT ON (run_id, record_id) * FROM class_scores),
 scored AS (
   SELECT s.*, r.has_interest, r.is_binary, r.interest_classes,
          CASE WHEN list_contains(r.interest_classes, s.actual) THEN 1 ELSE 0 END AS y,
-         CASE WHEN s.probs IS NOT NULL THEN list_sum(list_transform(range(1, len(r.classes) + 1),
+         CASE WHEN s.probs IS NOT NULL AND len(list_filter(range(1, len(r.classes) + 1),
+           lambda i: list_contains(r.interest_classes, r.classes[i]) AND s.probs[i] IS NULL)) = 0 THEN list_sum(list_transform(range(1, len(r.classes) + 1),
            lambda i: CASE WHEN list_contains(r.interest_classes, r.classes[i]) THEN coalesce(s.probs[i], 0.0) ELSE 0.0 END)) END AS score
   FROM scores s JOIN runs r USING (run_id)
 ),

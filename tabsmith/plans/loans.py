@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsmith.functions.columns import complete_rows
-from tabsmith.operators import encoding, prepare, sampling
+from tabsmith.operators import encoding, monitoring, prepare, profile, sampling
 from tabsmith.session import scratch_path
 from tabsmith.sources.tables import read_table
 
@@ -182,51 +182,35 @@ def prepare_working_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def histogram(spark: SparkSession, folder: str) -> DataFrame:
-    from tabsmith.operators import profile
-
     return profile.histogram(applications(spark, folder), NUMERIC)
 
 
 def log_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    from tabsmith.operators import profile
-
     return profile.log_histogram(applications(spark, folder), NUMERIC)
 
 
 def density_curve(spark: SparkSession, folder: str) -> DataFrame:
-    from tabsmith.operators import profile
-
     return profile.density_curve(applications(spark, folder), NUMERIC)
 
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
-    from tabsmith.operators import profile
-
     return profile.top_categories(applications(spark, folder), CATEGORICAL)
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    from tabsmith.operators import profile
-
     return profile.correlation_matrix(applications(spark, folder), NUMERIC)
 
 
 def vif(spark: SparkSession, folder: str) -> DataFrame:
-    from tabsmith.operators import profile
-
     return profile.vif(applications(spark, folder), NUMERIC)
 
 
 def vif_flags(spark: SparkSession, folder: str) -> DataFrame:
-    from tabsmith.operators import profile
-
     return profile.vif_flags(applications(spark, folder), NUMERIC, CATEGORICAL)
 
 
 def target_normality(spark: SparkSession, folder: str) -> DataFrame:
     """Shapiro–Wilk on the training rows of the regression target; a warning only."""
-    from tabsmith.operators import profile
-
     rows = applications(spark, folder).filter(F.col(VALUE_TARGET).isNotNull() & ~F.isnan(VALUE_TARGET))
     train = sampling.holdout_split(rows.select("app_id", VALUE_TARGET), KEY, SEED).filter(~F.col("is_test"))
     n, w, p = profile.shapiro_wilk(train, VALUE_TARGET)
@@ -234,3 +218,14 @@ def target_normality(spark: SparkSession, folder: str) -> DataFrame:
         [(VALUE_TARGET, n, w, p, bool(p < 0.05), n > 5000)],
         "target string, n bigint, w double, p_value double, warn boolean, large_n boolean",
     )
+
+
+def summary_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.summary_statistics(applications(spark, folder), NUMERIC, CATEGORICAL)
+
+
+def predictor_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each predictor's values have moved in every month's load since the load before."""
+    rows = applications(spark, folder).dropDuplicates(KEY)
+    month = F.trunc(monitoring.utc_date(rows, "loaded_at"), "month")
+    return monitoring.load_drift(rows.withColumn("month", month), "month", NUMERIC, CATEGORICAL)

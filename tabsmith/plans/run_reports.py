@@ -6,11 +6,13 @@ every report as a table.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsmith.operators import run_evaluation as ev
+from tabsmith.operators.monitoring import segment_accuracy
 from tabsmith.session import scratch_path
 from tabsmith.sources.tables import read_table
 
@@ -116,53 +118,64 @@ def binarize_interest_classes(spark: SparkSession, folder: str) -> DataFrame:
 def write_run_evaluation(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Compute and write every metric, curve, confusion matrix and leaderboard of the stored runs.
 
-    The deduplicated final predictions and the sweep counts are written first and every later
-    table reads them back, so a lost executor only recomputes from those files.
-    Returns one row per written table with its row count.
+    ``out`` is a new folder. The sweep counts, final predictions and regression metrics are written
+    first and every later table is made from them, so the raw scores are read twice in all.
+    Returns each written table's name, path and number of rows.
     """
     runs, scores, preds = _inputs(spark, folder)
-    final_path = f"{out}/final_predictions"
-    ev.final_predictions(scores, runs).write.mode("overwrite").parquet(final_path)
-    counts_path = f"{out}/sweep_counts"
-    ev.sweep_counts(ev.binary_scores(scores, runs)).write.mode("overwrite").parquet(counts_path)
-    final = spark.read.parquet(final_path)
-    counts = spark.read.parquet(counts_path)
-    roc_pts = ev.roc_points(counts).persist(StorageLevel.MEMORY_AND_DISK)
-    pr_pts = ev.pr_points(counts).persist(StorageLevel.MEMORY_AND_DISK)
-    class_runs = ev.classification_runs(runs).select("run_id")
-    tables = {
-        "threshold_sweep": ev.with_sweep_metrics(counts).drop("position", "positives", "negatives", "rows"),
-        "optimal_threshold": ev.optimal_threshold(scores, runs),
-        "accuracy": ev.accuracy(final),
-        "weighted_prf": ev.weighted_prf(final),
-        "confusion_matrix": ev.confusion_matrix(final),
-        "roc_points": roc_pts.drop("positives", "negatives"),
-        "roc_auc": class_runs.join(ev.roc_auc_from_points(roc_pts), "run_id", "left"),
-        "roc_curve": ev.roc_curve(scores, runs),
-        "pr_curve": pr_pts.drop("position"),
-        "pr_auc": class_runs.join(ev.pr_auc_from_points(pr_pts), "run_id", "left"),
-        "regression_metrics": ev.regression_metrics(preds, runs),
-        "actual_vs_predicted": ev.actual_vs_predicted(preds, runs),
-        "metric_extremes": ev.metric_extremes(preds, runs),
-        "error_comparison": ev.error_comparison(preds, runs),
-        "leaderboard": ev.leaderboard(scores, preds, runs),
-        "best_model": ev.best_model(scores, preds, runs),
-        "roc_comparison": ev.roc_comparison(scores, runs),
-    }
     written = []
-    for name, table in tables.items():
-        table.write.mode("overwrite").parquet(f"{out}/{name}")
-        written.append((name, f"{out}/{name}"))
-    roc_pts.unpersist()
-    pr_pts.unpersist()
-    listing = spark.createDataFrame(written, "table string, path string")
-    sizes = None
-    for name, path in written:
-        n = spark.read.parquet(path).groupBy().count().select(F.lit(name).alias("table"), F.col("count").alias("rows"))
-        sizes = n if sizes is None else sizes.unionByName(n)
-    return listing.join(sizes, "table")
+
+    def write(name: str, table: DataFrame) -> DataFrame:
+        table.write.parquet(f"{out}/{name}")
+        written.append(name)
+        return spark.read.parquet(f"{out}/{name}")
+
+    counts = write("sweep_counts", ev.sweep_counts(ev.binary_scores(scores, runs)))
+    final = write("predictions", ev.final_predictions(scores, runs, counts))
+    metrics = write("regression_metrics", ev.regression_metrics(preds, runs))
+    roc, pr = ev.roc_points(counts), ev.pr_points(counts)
+    parts = [
+        ev.weighted_prf(final),
+        ev.optimal_threshold(scores, runs, counts).select("run_id", "threshold"),
+        ev.roc_auc_from_points(roc),
+        ev.pr_auc_from_points(pr),
+    ]
+    per_run = ev.accuracy(final).select("run_id", "accuracy")
+    for part in parts:
+        per_run = per_run.join(part, "run_id", "left")
+    per_run = write("class_metrics", per_run.select("run_id", "threshold", "accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc"))
+    write("confusion_matrix", ev.confusion_matrix(final))
+    write("threshold_sweep", ev.with_sweep_metrics(counts).select("run_id", "threshold", "precision", "recall", "accuracy", "f1"))
+    write("roc_curve", ev.reduced_roc(counts))
+    write("roc_comparison", ev.named_roc(roc, runs))
+    write("pr_curve", pr.drop("position"))
+    write("actual_vs_predicted", ev.actual_vs_predicted(preds, runs))
+    write("metric_extremes", ev.extremes(metrics))
+    write("error_comparison", ev.errors_by_run(metrics))
+    board = write("leaderboard", ev.rank_runs(ev.headline_scores(per_run, metrics), runs))
+    write("best_model", board.where("rank = 1").select("task", "target", "run_id", "model_name", "value"))
+    rows = [(name, f"{out}/{name}", spark.read.parquet(f"{out}/{name}").count()) for name in written]
+    return spark.createDataFrame(rows, "table string, path string, rows bigint")
 
 
 def evaluate_model_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The whole evaluation job, written under a fresh folder of the checkpoint root."""
     return write_run_evaluation(spark, folder, scratch_path(spark, "run-evaluation"))
+
+
+#: The tables of the evaluation job that describe single runs.
+RUN_TABLES = ["predictions", "class_metrics", "confusion_matrix", "threshold_sweep", "roc_curve", "pr_curve", "regression_metrics", "leaderboard"]
+
+
+def evaluation_rows_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole evaluation job and count each run's rows in the tables it wrote."""
+    out = scratch_path(spark, "run-evaluation")
+    write_run_evaluation(spark, folder, out)
+    parts = [spark.read.parquet(f"{out}/{t}").groupBy("run_id").agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(t).alias("table_name"), "run_id", "n_rows") for t in RUN_TABLES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def segment_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's label accuracy by channel, region and branch of the applications it was tried on."""
+    people = read_table(spark, folder, "applications")
+    return segment_accuracy(read_table(spark, folder, "class_scores"), people, "app_id", ["channel", "region"], ["branch_id"])
