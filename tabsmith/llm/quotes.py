@@ -14,7 +14,9 @@ from tabsmith.functions.ordering import ordered_running
 from tabsmith.llm.common import in_tasks, stored
 
 _MARKS = re.compile(r"^(?:[ \t]*>)+")
+_PARAGRAPH_END = re.compile(r"\n\s*\n")
 _RUN = 4096
+_PIECE = {"hash": pa.int64(), "level": pa.int32(), "passage": pa.int32(), "words": pa.int32(), "of_words": pa.int32()}
 
 
 def split_levels(text: str | None) -> list[tuple[int, str]]:
@@ -36,49 +38,70 @@ def passage_hash(text: str) -> int | None:
     return xxhash.xxh3_64_intdigest(words.encode("utf-8", "surrogatepass")) - (1 << 63) if words else None
 
 
+def pieces(text: str) -> dict[int, int]:
+    """Hashes of a passage, its paragraphs and its lines, with the number of words in each."""
+    parts = {text, *_PARAGRAPH_END.split(text), *text.split("\n")}
+    return {h: len(t.split()) for t in parts if (h := passage_hash(t)) is not None}
+
+
 def _parsed(messages: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``id``, ``own`` (text without quotes), ``offers`` (hashes that quote it) and ``quotes`` (what it answers)."""
+    """``id``, ``own`` (text without quotes), ``offers`` (hashes that quote it) and ``quotes`` (pieces of all it quotes)."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, offers, quotes = [], [], []
+            own, offers, quotes, ends = [], [], [], [0]
             for text in batch.column(1).to_pylist():
                 levels = split_levels(text)
                 parts = [t.strip("\n") for level, t in levels if level == 0 and t.strip()]
                 own.append("\n".join(parts))
-                lines = [line for p in parts for line in p.split("\n")]
-                offers.append(sorted({h for t in (own[-1], *parts, *lines) if (h := passage_hash(t)) is not None}))
-                nearest = min((level for level, t in levels if level and t.strip()), default=0)
-                quotes.append([h for level, t in levels if level == nearest and level and (h := passage_hash(t)) is not None])
-            ids = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.string()), pa.array(offers, ids), pa.array(quotes, ids)], ["id", "own", "offers", "quotes"])
+                offers.append(sorted({h for t in (own[-1], *parts) for h in pieces(t)}))
+                for passage, (level, t) in enumerate(levels):
+                    if level:
+                        quotes += [(h, level, passage, words, len(t.split())) for h, words in pieces(t).items()]
+                ends.append(len(quotes))
+            columns = zip(*quotes) if quotes else [()] * len(_PIECE)
+            flat = pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, _PIECE.values())], list(_PIECE))
+            quoted = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.string()), pa.array(offers, pa.list_(pa.int64())), quoted], ["id", "own", "offers", "quotes"])
 
-    return in_tasks(messages.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")), work, "id long, own string, offers array<long>, quotes array<long>")
+    piece = "struct<hash:long,level:int,passage:int,words:int,of_words:int>"
+    return in_tasks(messages.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")), work, f"id long, own string, offers array<long>, quotes array<{piece}>")
 
 
 def _latest_before(quotes: DataFrame, offers: DataFrame) -> DataFrame:
-    """For each quote (``hash``, ``id``) the latest message before it that offers the passage, as ``parent``.
+    """For each quoted ``piece`` of ``id`` the latest message before it that offers its ``hash``, as ``parent``.
 
     Ids are cut into runs. Within a run a window looks back; the last offer of earlier runs comes
     from a small table. So neither a passage that thousands quote nor its copies form pairs.
     """
     run = (F.col("id") / _RUN).cast("long").alias("run")
-    both = offers.select("hash", "id", run, F.col("id").alias("offer")).unionByName(quotes.select("hash", "id", run, F.lit(None).cast("long").alias("offer")))
+    both = offers.select("hash", "id", run, F.col("id").alias("offer")).unionByName(quotes.select("hash", "id", run, "piece"), allowMissingColumns=True)
     ends = both.groupBy("hash", "run").agg(F.max("offer").alias("last"))
     earlier = Window.partitionBy("hash").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     ends = ends.select("hash", "run", F.max("last").over(earlier).alias("carried"))
     inside = Window.partitionBy("hash", "run").orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
     seen = both.withColumn("inside", F.max("offer").over(inside)).where("offer is null").join(ends, ["hash", "run"])
-    return seen.select("id", F.coalesce("inside", "carried").alias("parent")).where("parent is not null")
+    return seen.select("id", "piece", F.coalesce("inside", "carried").alias("parent")).where("parent is not null")
+
+
+def _answered(found: DataFrame) -> DataFrame:
+    """``id`` and the ``parent`` it answers, of all messages in which pieces of its quotes were found."""
+    sources = found.groupBy("id", "piece.level", "piece.passage", "parent").agg(
+        F.sum("piece.words").alias("words"), F.max("piece.of_words").alias("of_words"), F.max(F.col("piece.words") == F.col("piece.of_words")).alias("whole")
+    )
+    best = F.max(F.struct(-F.col("level"), "whole", F.when(F.col("whole"), 0).otherwise(F.col("words")), "parent"))
+    return sources.where("2 * words >= of_words").groupBy("id").agg(best.alias("best")).select("id", "best.parent")
 
 
 def link_quotations(messages: DataFrame, id_column: str = "message_id", text_column: str = "text") -> DataFrame:
     """Link each message to the one it quotes and lay the messages out as conversations without quotes.
 
     Ids must grow with time. Lines that begin with ``>`` are quotes, more marks are older quotes. A
-    message answers the latest earlier message whose own text, paragraph between quotes, or line
-    equals a passage of its outermost quote level, apart from case and white space; of several
-    such, the latest. Returns for each row its id, ``parent_id`` (null if it quotes nothing known),
+    message answers the latest earlier message whose own text, part between quotes, paragraph or line
+    equals a passage of its outermost quote level, apart from case and white space. A trimmed passage
+    is looked up by its paragraphs and lines: its source is the message in which most of them were
+    found, if they make up half its words, so that a shared greeting links nothing. If no source of
+    the outermost level is known, the next level counts. Returns for each row its id, ``parent_id`` (null if it quotes nothing known),
     ``conversation_id`` (the first message of the chain), ``depth`` (0 for the first), ``position``
     (from 1, in order of time) and ``text``, its own words.
 
@@ -87,16 +110,15 @@ def link_quotations(messages: DataFrame, id_column: str = "message_id", text_col
     """
     unique = messages.where(F.col(id_column).isNotNull()).groupBy(id_column).agg(F.min(text_column).alias(text_column))
     parsed = stored(_parsed(unique, id_column, text_column), "messages")
-    quotes = parsed.select("id", F.explode("quotes").alias("hash")).distinct()
+    quotes = parsed.select("id", F.explode("quotes").alias("piece")).select("id", "piece", "piece.hash")
     offers = parsed.select("id", F.explode("offers").alias("hash")).join(quotes.select("hash").distinct(), "hash", "left_semi")
-    parents = _latest_before(quotes, offers).groupBy("id").agg(F.max("parent").alias("parent"))
-    links = stored(parsed.select("id").join(parents, "id", "left").select("id", "parent", F.coalesce("parent", "id").alias("top"), F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("depth")), "parents")
-    while True:  # each round doubles how far up a message has looked
+    parents = _answered(_latest_before(quotes, offers))
+    depth = F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long")
+    links = stored(parsed.select("id").join(parents, "id", "left").select("id", "parent", F.coalesce("parent", "id").alias("top"), depth.alias("depth"), F.col("parent").isNotNull().alias("open")), "parents")
+    while links.where("open").take(1):  # each round doubles how far up a message has looked; those at the top rest
         above = links.where("depth > 0").select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        further = stored(links.join(above, "top", "left").select("id", "parent", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")), "parents")
-        links = further.drop("moved")
-        if not further.where("moved").take(1):
-            break
+        further = links.where("open").join(above, "top", "left").select("id", "parent", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("open"))
+        links = stored(further.unionByName(links.where("not open")), "parents")
     placed = ordered_running(links, ["top"], "id")
     return placed.join(parsed.select("id", "own"), "id").select(
         F.col("id").alias(id_column), F.col("parent").alias("parent_id"), F.col("top").alias("conversation_id"), "depth", "position", F.col("own").alias("text")

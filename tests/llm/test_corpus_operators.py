@@ -217,6 +217,23 @@ def test_quotations_build_conversations(spark):
     }
 
 
+def test_trimmed_quotes_and_quotes_of_missing_messages_find_their_source(spark):
+    # Made-up mails; the message between 1 and 5 is missing.
+    first = "Hi all,\nthe pump is loud.\nIt began on Monday.\nCan someone look?\n\nThe key is\nat the desk.\n\nAnna"
+    mails = [
+        (1, first),
+        (2, "> the pump is loud.\n> It began on Monday.\nI will look."),
+        (3, "> The key is at\n> the desk.\nThanks."),
+        (4, "Hi all,\nlunch is at noon."),
+        (5, "> > It began on Monday.\n> > Can someone look?\n> Hi all,\n> this answer was never stored here.\nFine."),
+        (6, "> Hi all,\n> nor was this long one.\nWell."),
+        (7, "> > the pump is loud.\n> I will\n> look.\nGood."),
+        (8, "> the pump is loud.\n> [...]\n> Can someone look?\nDone."),
+    ]
+    got = quotes.link_quotations(spark.createDataFrame(mails, "message_id long, text string")).collect()
+    assert {r["message_id"]: r["parent_id"] for r in got} == {1: None, 2: 1, 3: 1, 4: None, 5: 1, 6: None, 7: 2, 8: 1}
+
+
 def test_languages_and_toxicity_on_held_out_rows(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
