@@ -22,9 +22,12 @@ from tabsmith.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter to tell a language by, and fill in missing languages.
 
-    With no language to learn from, nothing can be told and every document goes.
+    With no language to learn from, those that have a letter stay without one.
     """
-    found = identify_language(docs, learn_profiles(docs, key=F.col("doc_id")))
+    profiles = learn_profiles(docs, key=F.col("doc_id"))
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, profiles)
     return found.where(F.col("lang_pred") != UNDETERMINED).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tabsmith.llm import decontaminate, language, mixing, nearest, quotes, simhash, substrings, tokens, toxicity, warc
 from tabsmith.llm.components import connected_components
 
@@ -234,6 +235,11 @@ def test_trimmed_quotes_and_quotes_of_missing_messages_find_their_source(spark):
     assert {r["message_id"]: r["parent_id"] for r in got} == {1: None, 2: 1, 3: 1, 4: None, 5: 1, 6: None, 7: 2, 8: 1}
 
 
+def test_documents_stay_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "plain words", None), (2, "12 é", None), (3, "12 !?", None), (4, "", None), (5, None, None)], "doc_id long, text string, lang string")
+    assert sorted(map(tuple, corpus_pipeline.keep_known_languages(spark, docs, "").collect())) == [(1, "plain words", None), (2, "12 é", None)]
+
+
 def test_languages_and_toxicity_on_held_out_rows(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
