@@ -6,7 +6,7 @@ of ``docs``. ``run`` writes each stage's result to shared storage, where the nex
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsmith.llm.common import stored
@@ -15,7 +15,7 @@ from tabsmith.llm.decontaminate import find_contamination
 from tabsmith.llm.language import UNDETERMINED, identify_language, learn_profiles
 from tabsmith.llm.mixing import mixed_documents
 from tabsmith.llm.simhash import near_duplicates
-from tabsmith.llm.tokens import read_tokens, write_tokens
+from tabsmith.llm.tokens import numbered_copies, read_tokens, write_tokens
 from tabsmith.sources.tables import read_table
 
 
@@ -32,11 +32,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group; rows without an id can't be chosen and stay."""
-    named = docs.where("doc_id is not null")
-    groups = near_duplicates(named, shingle_words=SHINGLE_WORDS, max_bits=MAX_BITS)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).union(docs.where("doc_id is null"))
+    """Keep the document with the smallest id of each group; rows without an id can't be chosen and stay.
+
+    Different texts may share an id, so documents are told apart by id and text.
+    """
+    named = docs.where("doc_id is not null").withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(named, id_column="_key", shingle_words=SHINGLE_WORDS, max_bits=MAX_BITS)
+    first = groups.join(named.select("_key", "doc_id").dropDuplicates(["_key"]), "_key").groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key")
+    return named.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,8 +56,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Write token files and return what is read back of each document; a repeated one counts its copies."""
     store = write_tokens(docs, tokenizer_file(), end_id=END_OF_DOCUMENT)
-    copies = docs.select("doc_id").withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")) - 1)
-    return read_tokens(store, copies, copy_column="copy", digest=True)
+    return read_tokens(store, numbered_copies(docs), copy_column="copy", digest=True)
 
 
 STAGES = [

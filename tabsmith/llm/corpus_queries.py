@@ -13,7 +13,7 @@ from tabsmith.llm.mixing import taken_words
 from tabsmith.llm.nearest import top_k
 from tabsmith.llm.simhash import near_duplicates
 from tabsmith.llm.substrings import remove_repeats
-from tabsmith.llm.tokens import read_tokens, write_tokens
+from tabsmith.llm.tokens import numbered_copies, read_tokens, write_tokens
 from tabsmith.llm.toxicity import learn_toxicity, score_toxicity
 from tabsmith.llm.warc import read_warc, write_warc
 from tabsmith.sources.tables import read_table
@@ -46,10 +46,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all documents as token ids, then read every one back by its id."""
+    """Write all documents as token ids, then read every one back by its id and copy."""
     docs = read_table(spark, folder, "documents")
     store = write_tokens(docs, tokenizer_file(), end_id=END_OF_DOCUMENT)
-    return read_tokens(store, docs, digest=True).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return read_tokens(store, numbered_copies(docs), copy_column="copy", digest=True).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

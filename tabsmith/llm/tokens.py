@@ -262,6 +262,11 @@ def _read_runs(file: str, offsets: np.ndarray, sizes: np.ndarray) -> Iterator[by
             i = j
 
 
+def numbered_copies(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """The id of every row and its ``copy``, from 0, among the rows that share it: keys to all that was written."""
+    return docs.select(id_column).withColumn("copy", F.row_number().over(Window.partitionBy(id_column).orderBy(id_column)) - 1)
+
+
 def read_tokens(store: TokenStore, keys: DataFrame, id_column: str = "doc_id", copy_column: str | None = None, digest: bool = False) -> DataFrame:
     """Look documents up by id and read their ids from the shards.
 

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tabsmith.llm import decontaminate, language, mixing, nearest, quotes, simhash, substrings, tokens, toxicity, warc
+from tabsmith.llm import corpus_queries, decontaminate, language, mixing, nearest, quotes, simhash, substrings, tokens, toxicity, warc
 from tabsmith.llm.components import connected_components
 
 DOCS = "doc_id long, text string, source string, fp string, score string, n_words string"
@@ -240,6 +240,18 @@ def test_documents_stay_when_no_language_is_known(spark):
     assert sorted(map(tuple, corpus_pipeline.keep_known_languages(spark, docs, "").collect())) == [(1, "plain words", None), (2, "12 é", None)]
 
 
+def test_texts_that_share_an_id_are_all_kept_and_read_back(spark, tmp_path):
+    texts = ["a first text about pumps and pipes", "quite another one on birds in spring", "a third that nobody else wrote"]
+    rows = [(7, texts[0]), (7, texts[1]), (7, texts[1]), (8, texts[1]), (9, texts[2]), (None, texts[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(7, texts[0]), (7, texts[1]), (9, texts[2]), (None, texts[2])], key=str)
+
+    docs.where("doc_id is not null").write.parquet(f"{tmp_path}/documents.parquet")
+    read = corpus_queries.token_files(spark, str(tmp_path)).collect()
+    assert len({r["start"] for r in read}) == 5 and len({r["ids_crc32"] for r in read}) == 3
+
+
 def test_languages_and_toxicity_on_held_out_rows(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
