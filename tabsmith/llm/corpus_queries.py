@@ -11,6 +11,8 @@ from tabsmith.llm.decontaminate import find_contamination
 from tabsmith.llm.language import identify_language, learn_profiles
 from tabsmith.llm.mixing import taken_words
 from tabsmith.llm.nearest import top_k
+from tabsmith.llm.resampling import resample
+from tabsmith.llm.sharding import shuffle_into_shards
 from tabsmith.llm.simhash import near_duplicates
 from tabsmith.llm.substrings import remove_repeats
 from tabsmith.llm.tokens import numbered_copies, read_tokens, write_tokens
@@ -88,3 +90,16 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 highest inner products of every twentieth vector with all others."""
     return top_k(read_table(spark, folder, "embeddings"), lambda vec_id: vec_id % 20 == 0, k=20)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal all documents to 40 shards of equal row counts, in shuffled order."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read_table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    dealt = shuffle_into_shards(docs, order_by=["doc_id", "size", "text_crc32"], shards=40)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the tenth of the documents that reads most like the benchmark texts, with a random part."""
+    return resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), percent=10, least_words=20)
