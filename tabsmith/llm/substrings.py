@@ -21,8 +21,8 @@ CELLS_PER_WINDOW = 4
 MOST_CELLS = 1 << 29
 ROWS = 2
 SLICES = 32
-#: Windows that a task sorts at once, and that meet in one group of the exact pass.
-PIECE = 1 << 21
+#: Windows that a task handles at once, and that meet in one group of the exact pass.
+PIECE, GROUP = 1 << 18, 1 << 20
 MOST_CACHED_WORDS = 400_000
 _BASES = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 
@@ -144,9 +144,16 @@ def _build_sketch(rows: DataFrame, width: int, windows: int) -> tuple[list[str],
     part = cells // 8 // SLICES
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Sketch(cells)
-        for piece in _pieces(batches, WindowHasher(width)):
-            own.add(piece["lo"])
+        own, hasher = Sketch(cells), WindowHasher(width)
+        held, n = [], 0
+        for text in (t for batch in batches for t in batch.column(2)):
+            held.append(hasher((text.as_py() or b"").split())[0])
+            n += len(held[-1])
+            if n >= PIECE:
+                own.add(np.concatenate(held))
+                held, n = [], 0
+        if held:
+            own.add(np.concatenate(held))
         for i in range(SLICES):
             planes = np.concatenate((own.once[i * part : (i + 1) * part], own.again[i * part : (i + 1) * part]))
             yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "bits": [pa.compress(planes.tobytes(), "zstd", asbytes=True)]})
@@ -235,7 +242,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63))).alias("doc"), F.coalesce(F.xxhash64(text_column), F.lit(0)).alias("tie"), text_bytes(text_column).alias("text"))
     windows = int((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 6) + 1
     files, cells = _build_sketch(rows, window_words, windows)
-    groups = -(-windows // PIECE)
+    groups = -(-windows // GROUP)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = _load_sketch(files, cells)
@@ -250,11 +257,12 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             order = np.flatnonzero(first)[np.argsort(group[first], kind="stable")]
             keys, cuts = np.unique(group[order], return_index=True)
             blobs = [_packed({c: v[part] for c, v in piece.items()}) for part in np.split(order, cuts[1:])]
-            n, m = len(blobs), local.num_rows
+            n = len(blobs)
+            spread = (local.column(0).to_numpy().view(np.uint64) * np.uint64(_BASES[0]) >> np.uint64(32)) % np.uint64(groups)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate((keys, np.arange(m) % groups))),
-                    pa.array([*blobs, *[None] * m], pa.binary()),
+                    pa.array(np.concatenate((keys, spread.astype(np.int64)))),
+                    pa.array([*blobs, *[None] * local.num_rows], pa.binary()),
                     *(pa.concat_arrays([pa.nulls(n, local.column(c).type), local.column(c)]) for c in range(3)),
                 ],
                 ["group", "windows", "doc", "tie", "starts"],

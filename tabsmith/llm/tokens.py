@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -54,35 +55,44 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.openings: dict[str, int] = {}  # pieces that begin a text
+        self.known: dict[str, int] = {}  # pieces that follow a space
         self.ids = np.array([self.end_id], self.dtype)
         self.starts, self.lengths = np.zeros(1, np.int64), np.ones(1, np.int64)
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, each text closed by the end id, and the number of ids of each text."""
-        if len(self.known) > MOST_CACHED:
+        if len(self.known) + len(self.openings) > MOST_CACHED:
             self._forget()
-        known, new, docs = self.known, [], []
-        for text in texts:
-            pieces = text.split(" ")
-            if "" in pieces or any(p[0].isspace() or p[-1].isspace() for p in pieces):
-                docs.append([len(self.starts) + len(new)] if text else [])
-                new += [text] if text else []
-                continue
-            pieces = [pieces[0], *[" " + p for p in pieces[1:]]]
-            for p in pieces:
-                if p not in known:
-                    known[p] = len(self.starts) + len(new)
-                    new.append(p)
-            docs.append(list(map(known.__getitem__, pieces)))
+        new: list[str] = []
+        docs = [self._numbers(text, new) for text in texts]
         self._learn(new)
-        order = np.fromiter((p for d in docs for p in (*d, 0)), np.int64, sum(map(len, docs)) + len(docs))
+        order = np.fromiter(chain.from_iterable(docs), np.int64, sum(map(len, docs)))
         lengths = self.lengths[order]
         total = np.cumsum(lengths)
         at = np.repeat(self.starts[order] - total + lengths, lengths) + np.arange(total[-1] if len(total) else 0)
-        last = np.cumsum([len(d) + 1 for d in docs]) - 1
+        last = np.cumsum(list(map(len, docs))) - 1
         return self.ids[at], np.diff(total[last], prepend=0) if docs else np.zeros(0, np.int64)
 
+    def _numbers(self, text: str, new: list[str]) -> list[int]:
+        """The numbers of a text's pieces and, as 0, of its end. Unknown pieces are added to ``new``."""
+        pieces = text.split(" ")
+        found = list(map(self.known.get, pieces))
+        found[0] = self.openings.get(pieces[0])
+        if None in found:  # only unknown pieces need a look at their white space
+            unknown = [i for i, number in enumerate(found) if number is None]
+            if any(not pieces[i] or pieces[i][0].isspace() or pieces[i][-1].isspace() for i in unknown):
+                new += [text] if text else []
+                return [len(self.starts) + len(new) - 1, 0] if text else [0]
+            for i in unknown:
+                table = self.known if i else self.openings
+                if pieces[i] not in table:
+                    table[pieces[i]] = len(self.starts) + len(new)
+                    new.append(" " + pieces[i] if i else pieces[i])
+                found[i] = table[pieces[i]]
+        found.append(0)
+        return found
+
     def _learn(self, new: list[str]) -> None:
         """Encode new pieces. Those that begin with their only space are encoded in long strings and told apart by it."""
         if not new:
