@@ -22,13 +22,20 @@ MOST_CELLS = 1 << 29
 ROWS = 2
 SLICES = 32
 #: Windows that a task handles at once, and that meet in one group of the exact pass.
-PIECE, GROUP = 1 << 18, 1 << 20
+PIECE, GROUP = 1 << 18, 1 << 18
+#: Words whose smallest hash within a window names the window's group, so that neighbours mostly share it.
+ANCHOR_WORDS = 4
 MOST_CACHED_WORDS = 400_000
+_HASH = np.dtype([("lo", "<u8"), ("hi", "<u4")])
+_FOUND = ["group", "doc", "tie", "starts", "hashes"]
 _BASES = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 
 
 class WindowHasher:
-    """96-bit hashes of all windows of ``width`` consecutive words, from 128-bit hashes of the words."""
+    """96-bit hashes of all windows of ``width`` consecutive words, from 128-bit hashes of the words.
+
+    With ``anchors``, also the smallest hash of a few consecutive words in each window.
+    """
 
     def __init__(self, width: int):
         self.width = width
@@ -42,10 +49,10 @@ class WindowHasher:
         factors = [f for b in _BASES for f in (b, pow(b, -1, 1 << 64))]
         self.powers = [np.cumprod(np.concatenate(([np.uint64(1)], np.full(2 * n, f, np.uint64)))) for f in factors]
 
-    def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, words: list[bytes], anchors: bool = False) -> tuple[np.ndarray, ...]:
         n = len(words) - self.width + 1
         if n < 1:
-            return np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+            return np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.uint64)
         if len(self.known) > MOST_CACHED_WORDS:
             self.known.clear()
             self.hashes.clear()
@@ -63,7 +70,17 @@ class WindowHasher:
             up, down = self.powers[2 * i], self.powers[2 * i + 1]
             sums = np.concatenate(([np.uint64(0)], np.cumsum(own[:, i] * up[: len(words)])))
             out.append((sums[self.width :] - sums[: -self.width]) * down[:n])
-        return out[0] ^ (out[0] >> np.uint64(31)), (out[1] >> np.uint64(32)).astype(np.uint32)
+            if anchors and not i:
+                size = min(ANCHOR_WORDS, self.width)
+                least = (sums[size:] - sums[:-size]) * down[: len(words) - size + 1] * np.uint64(_BASES[1])
+                least ^= least >> np.uint64(32)
+                span, wanted = 1, self.width - size + 1
+                while span < wanted:  # the smallest of twice as many neighbours each time
+                    step = min(span, wanted - span)
+                    least = np.minimum(least[:-step], least[step:])
+                    span += step
+        hashes = out[0] ^ (out[0] >> np.uint64(31)), (out[1] >> np.uint64(32)).astype(np.uint32)
+        return (*hashes, least) if anchors else hashes
 
 
 def _cells(hashes: np.ndarray, cells: int) -> Iterator[np.ndarray]:
@@ -111,7 +128,7 @@ class Sketch:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], hasher: WindowHasher) -> Iterator[dict[str, np.ndarray]]:
-    """All windows of the documents, about ``PIECE`` at a time: hashes, document, tie and start."""
+    """All windows of the documents, about ``PIECE`` at a time: hashes, anchor, document, tie and start."""
     held: list[tuple] = []
     n = 0
 
@@ -123,14 +140,15 @@ def _pieces(batches: Iterator[pa.RecordBatch], hasher: WindowHasher) -> Iterator
             "start": np.concatenate([np.arange(c, dtype=np.int32) for c in counts]),
             "lo": np.concatenate([h[2] for h in held]),
             "hi": np.concatenate([h[3] for h in held]),
+            "anchor": np.concatenate([h[4] for h in held]),
         }
 
     for batch in batches:
         for doc, tie, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-            lo, hi = hasher((text.as_py() or b"").split())
-            if len(lo):
-                held.append((doc, tie, lo, hi))
-                n += len(lo)
+            found = hasher((text.as_py() or b"").split(), anchors=True)
+            if len(found[0]):
+                held.append((doc, tie, *found))
+                n += len(found[0])
             if n >= PIECE:
                 yield joined()
                 held, n = [], 0
@@ -206,12 +224,31 @@ def _later_than_first(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarr
     return first, later
 
 
-def _packed(rows: dict[str, np.ndarray]) -> bytes:
-    batch = pa.RecordBatch.from_pydict(rows)
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-        out.write_batch(batch)
-    return sink.getvalue().to_pybytes()
+def _joined(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes of ``values``, one binary value from each cut to the next."""
+    values = np.ascontiguousarray(values)
+    offsets = (np.append(cuts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _stretches(rows: dict[str, np.ndarray], groups: int) -> pa.RecordBatch:
+    """Windows in order of document and start, one row for each stretch of neighbours in the same group."""
+    doc, tie, start, group = rows["doc"], rows["tie"], rows["start"], (rows["anchor"] % np.uint64(groups)).astype(np.int64)
+    new = (doc[1:] != doc[:-1]) | (tie[1:] != tie[:-1]) | (start[1:] != start[:-1] + 1) | (group[1:] != group[:-1])
+    cuts = np.flatnonzero(np.concatenate(([True], new)))
+    hashes = np.empty(len(doc), _HASH)
+    hashes["lo"], hashes["hi"] = rows["lo"], rows["hi"]
+    return pa.RecordBatch.from_arrays([pa.array(group[cuts]), pa.array(doc[cuts]), pa.array(tie[cuts]), _joined(start[cuts], np.arange(len(cuts))), _joined(hashes, cuts)], _FOUND)
+
+
+def _windows(table: pa.Table) -> dict[str, np.ndarray]:
+    """The single windows of stretches."""
+    blobs = table["hashes"].to_pylist()
+    counts = np.fromiter(map(len, blobs), np.int64, len(blobs)) // _HASH.itemsize
+    hashes = np.frombuffer(b"".join(blobs), _HASH)
+    first = np.frombuffer(b"".join(table["starts"].to_pylist()), np.int32)
+    within = np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return {"lo": hashes["lo"], "hi": hashes["hi"], "start": (np.repeat(first, counts) + within).astype(np.int32)} | {c: np.repeat(table[c].to_numpy(), counts) for c in ("doc", "tie")}
 
 
 def _marks(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -219,9 +256,7 @@ def _marks(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
     order = np.lexsort((rows["start"], rows["tie"], rows["doc"]))
     doc, tie, start = (rows[c][order] for c in ("doc", "tie", "start"))
     cuts = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (tie[1:] != tie[:-1])))) if len(doc) else np.zeros(0, int)
-    ends = np.append(cuts[1:], len(doc))
-    starts = [start[a:b].astype(np.int32).tobytes() for a, b in zip(cuts, ends)]
-    return pa.RecordBatch.from_arrays([pa.array(doc[cuts]), pa.array(tie[cuts]), pa.array(starts, pa.binary())], ["doc", "tie", "starts"])
+    return pa.RecordBatch.from_arrays([pa.array(doc[cuts]), pa.array(tie[cuts]), _joined(start, cuts)], ["doc", "tie", "starts"])
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window_words: int = 20) -> DataFrame:
@@ -252,32 +287,21 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             if not found.any():
                 continue
             first, later = _later_than_first(piece)
+            yield _stretches({c: v[first] for c, v in piece.items()}, groups)
             local = _marks({c: v[later] for c, v in piece.items()})
-            group = (piece["lo"] % np.uint64(groups)).astype(np.int64)
-            order = np.flatnonzero(first)[np.argsort(group[first], kind="stable")]
-            keys, cuts = np.unique(group[order], return_index=True)
-            blobs = [_packed({c: v[part] for c, v in piece.items()}) for part in np.split(order, cuts[1:])]
-            n = len(blobs)
             spread = (local.column(0).to_numpy().view(np.uint64) * np.uint64(_BASES[0]) >> np.uint64(32)) % np.uint64(groups)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate((keys, spread.astype(np.int64)))),
-                    pa.array([*blobs, *[None] * local.num_rows], pa.binary()),
-                    *(pa.concat_arrays([pa.nulls(n, local.column(c).type), local.column(c)]) for c in range(3)),
-                ],
-                ["group", "windows", "doc", "tie", "starts"],
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(spread.astype(np.int64)), *local.columns, pa.nulls(local.num_rows, pa.binary())], _FOUND)
 
     def settle(table: pa.Table) -> pa.Table:
-        known = table.filter(table["starts"].is_valid()).select(["doc", "tie", "starts"])
-        blobs = [pa.ipc.open_stream(b.as_py()).read_all() for b in table["windows"] if b.is_valid]
-        if not blobs:
-            return known
-        piece = {c: v.to_numpy() for c, v in zip(blobs[0].column_names, pa.concat_tables(blobs).columns)}
-        _, later = _later_than_first(piece)
-        return pa.concat_tables([known, pa.Table.from_batches([_marks({c: v[later] for c, v in piece.items()})])])
-
-    repeated = in_tasks(rows, candidates, "group long, windows binary, doc long, tie long, starts binary").groupBy("group").applyInArrow(settle, "doc long, tie long, starts binary")
+        marked = table.filter(table["hashes"].is_null()).select(["doc", "tie", "starts"])
+        windows = _windows(table.filter(table["hashes"].is_valid()))
+        if not len(windows["lo"]):
+            return marked
+        _, later = _later_than_first(windows)
+        return pa.concat_tables([marked, pa.Table.from_batches([_marks({c: v[later] for c, v in windows.items()})])])
+
+    found = in_tasks(rows, candidates, "group long, doc long, tie long, starts binary, hashes binary")
+    repeated = found.groupBy("group").applyInArrow(settle, "doc long, tie long, starts binary")
     marks = repeated.groupBy("doc", "tie").agg(F.collect_list("starts").alias("starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
