@@ -239,7 +239,7 @@ class HistogramBooster(Estimator, _BoosterParams, DefaultParamsReadable, Default
         objective, fcol, ycol, wcol = g(self.objective), g(self.featuresCol), g(self.labelCol), g(self.weightCol)
         k = g(self.numClasses) if objective == "multiclass" else 1
         base = df.select(F.col(fcol).alias("x"), F.col(ycol).cast("double").alias("y"), (F.col(wcol).cast("double") if wcol else F.lit(1.0)).alias("w"))
-        edges = _bin_edges(base, len(base.select("x").first()["x"]), g(self.maxBins))
+        edges = bin_edges(base, len(base.select("x").first()["x"]), g(self.maxBins))
         sizes = [len(e) + 1 for e in edges]
         settings = {p.name: self.getOrDefault(p) for p in self.params if self.isDefined(p)}
         # All tasks of the job must run at once, so there are no more than the cluster has slots.
@@ -247,7 +247,7 @@ class HistogramBooster(Estimator, _BoosterParams, DefaultParamsReadable, Default
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             context = BarrierTaskContext.get()
-            x, y, w = _binned(batches, edges)
+            x, y, w = binned(batches, edges)
             rows = _Rows(x, y, w, sizes, _gather_sums(context))
             init = rows.start(objective, k)
             trees = [_grow_round(rows, settings, sizes, k) for _ in range(settings["numTrees"])]
@@ -396,7 +396,7 @@ def _set_leaf_values(tree: dict, info: dict, lam: float, lr: float) -> None:
         tree["value"][nd] = -lr * gsum / (hsum + lam) if hsum + lam > 0 else 0.0
 
 
-def _bin_edges(base: DataFrame, n_feat: int, max_bins: int) -> list[np.ndarray]:
+def bin_edges(base: DataFrame, n_feat: int, max_bins: int) -> list[np.ndarray]:
     """Cut values of each feature: distinct approximate quantiles below the largest value."""
     cols = [F.col("x")[i].alias(f"f{i}") for i in range(n_feat)]
     wide = base.select(*cols)
@@ -405,7 +405,7 @@ def _bin_edges(base: DataFrame, n_feat: int, max_bins: int) -> list[np.ndarray]:
     return [np.unique(np.asarray(q, dtype=float))[:-1] for q in qs]
 
 
-def _binned(batches: Iterator[pa.RecordBatch], edges: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def binned(batches: Iterator[pa.RecordBatch], edges: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The task's rows as bin numbers, labels and weights."""
     kind = np.uint8 if max(map(len, edges)) < 256 else np.int16
     x, y, w = [np.zeros((0, len(edges)), kind)], [np.zeros(0)], [np.zeros(0)]

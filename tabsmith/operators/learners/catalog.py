@@ -13,23 +13,22 @@ from dataclasses import dataclass, field
 
 from pyspark import keyword_only
 from pyspark.ml import Transformer
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 
 from tabsmith.operators.learners.booster import HistogramBooster
 from tabsmith.operators.learners.closed_form import GaussianNaiveBayes, LeastSquaresRegressor
+from tabsmith.operators.learners.forest import RandomForest
 from tabsmith.operators.learners.kernel import NystromSVC, NystromSVR
 from tabsmith.operators.learners.neighbours import NearestNeighbours
 
 # MLlib trees are grown to at most this depth where an unlimited depth is asked for.
 TREE_MAX_DEPTH = 30
 TREE_BINS = 128
-# Memory for split statistics per pass; more nodes are grown per pass with more memory.
-FOREST_MEMORY_MB = 1024
 
 
 class ProbabilityArray(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -101,26 +100,17 @@ def _dt_clf(p: dict, ctx: Context) -> list:
     ]
 
 
-def _rf_clf(p: dict, ctx: Context) -> list:
+def _forest(p: dict, ctx: Context, classes: int) -> list:
     return [
-        RandomForestClassifier(
-            featuresCol="features",
-            labelCol="label",
-            numTrees=int(p["n_estimators"]),
-            featureSubsetStrategy={"all": "all"}.get(p["max_features"], p["max_features"]),
-            minInstancesPerNode=int(p["min_samples_leaf"]),
-            maxDepth=TREE_MAX_DEPTH,
-            maxBins=TREE_BINS,
-            impurity="gini",
-            seed=42,
-            cacheNodeIds=True,
-            maxMemoryInMB=FOREST_MEMORY_MB,
-            **_w(ctx),
-        ),
-        ProbabilityArray(),
+        RandomForest(numTrees=int(p["n_estimators"]), maxFeatures=p["max_features"], minLeaf=int(p["min_samples_leaf"]), numClasses=classes,
+                     featuresCol="features_array", labelCol="label", **_w(ctx))
     ]
 
 
+def _rf_clf(p: dict, ctx: Context) -> list:
+    return _forest(p, ctx, max(2, ctx.n_classes))
+
+
 def _gb_clf(p: dict, ctx: Context) -> list:
     return [
         _booster(ctx, True, growth="depthwise", splitOn="weight", numTrees=int(p["n_estimators"]), learningRate=float(p["learning_rate"]),
@@ -166,20 +156,7 @@ def _dt_reg(p: dict, ctx: Context) -> list:
 
 
 def _rf_reg(p: dict, ctx: Context) -> list:
-    return [
-        RandomForestRegressor(
-            featuresCol="features",
-            labelCol="label",
-            numTrees=int(p["n_estimators"]),
-            featureSubsetStrategy={"all": "all"}.get(p["max_features"], p["max_features"]),
-            minInstancesPerNode=int(p["min_samples_leaf"]),
-            maxDepth=TREE_MAX_DEPTH,
-            maxBins=TREE_BINS,
-            seed=42,
-            cacheNodeIds=True,
-            maxMemoryInMB=FOREST_MEMORY_MB,
-        )
-    ]
+    return _forest(p, ctx, 0)
 
 
 def _gb_reg(p: dict, ctx: Context) -> list:

@@ -8,7 +8,7 @@ fit, since iterative learners read them many times.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -60,6 +60,11 @@ class FittedModel:
             return scored.withColumn("decision", F.when(F.col("p1") >= F.lit(self.threshold), F.lit(hi)).otherwise(F.lit(lo)))
         return scored.withColumn("decision", F.col("predicted"))
 
+    def first_trees(self, n: int) -> FittedModel:
+        """The same forest with its first ``n`` trees only."""
+        *before, forest = self.pipeline.stages
+        return replace(self, pipeline=PipelineModel([*before, forest.first_trees(n)]), params={**self.params, "n_estimators": n})
+
     def save(self, path: str) -> None:
         self.pipeline.write().overwrite().save(f"{path}/pipeline")
         meta = {
@@ -73,7 +78,7 @@ class FittedModel:
             "params": {k: str(v) for k, v in self.params.items()},
             "action": self.action,
         }
-        spark = SparkSession.getActiveSession()
+        spark = SparkSession.builder.getOrCreate()
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
 
 

@@ -1,7 +1,7 @@
 """Model comparison, tuning and persistence jobs on the loan applications.
 
-A comparison writes its working split once (with a stable row id and label codes), tunes one model
-after another on the shared training rows (the folds of one model run at once), and writes each model's held-out predictions
+A comparison writes its working split once (with a stable row id and label codes), tunes all models
+on the shared training rows, their fits side by side, and writes each model's held-out predictions
 when it finishes. A rerun over the same folder skips models whose predictions are already
 written, so an interrupted job resumes without refitting them. The predictions are stored in the
 same shape as earlier runs (a run catalog plus per-record scores), so the leaderboard, curves and
@@ -11,6 +11,8 @@ confusion matrices come from the same evaluation code as stored runs.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from tabsmith.operators import modeling, profile, sampling, tuning
 from tabsmith.operators import run_evaluation as ev
 from tabsmith.operators.encoding import _label_text, label_codes
+from tabsmith.operators.learners import catalog
 from tabsmith.operators.learners.catalog import CLASSIFIERS, REGRESSORS
 from tabsmith.functions.columns import complete_rows
 from tabsmith.plans.loans import BINARY_TARGET, CATEGORICAL, KEY, NUMERIC, PREDICTORS, SEED, VALUE_TARGET, applications, working_rows
@@ -26,7 +29,7 @@ from tabsmith.session import path_exists, scratch_path
 
 CLASSIFIER_ORDER = list(CLASSIFIERS)
 REGRESSOR_ORDER = list(REGRESSORS)
-# Concurrent fits in a random search; forest jobs leave cores idle between their small stages.
+# Concurrent fits; most learners leave cores idle between their small stages.
 SEARCH_PARALLELISM = 8
 
 
@@ -52,15 +55,33 @@ def _catalog(spark: SparkSession, names: list[str], task: str, target: str, labe
     )
 
 
-def _tuned(train: DataFrame, name: str, out: str, grids: dict[str, list[dict]], target: str, key: str, folds: int, numeric: list[str], categorical: list[str]) -> modeling.FittedModel:
-    """Cross-validate a model's candidates, write the fold scores and refit the best on all training rows."""
-    task = CLASSIFIERS.get(name) or REGRESSORS[name]
-    candidates = grids.get(name) or [task.defaults]
-    score = tuning.accuracy_score if task.task == "classification" else tuning.neg_mse_score
-    _, scores, fitted = tuning.search(train, name, candidates, numeric, categorical, target, key, folds, score, folds)
-    rows = [(name, c, tuning.params_map(candidates[c]), f, s) for c, f, s in scores]
-    train.sparkSession.createDataFrame(rows, "model string, candidate int, params map<string,string>, fold int, score double").write.mode("overwrite").parquet(f"{out}/fold_scores/{name}")
-    return fitted
+def _fit_models(train: DataFrame, names: list[str], out: str, grids: dict[str, list[dict]], target: str, folds: int, write: Callable[[str, modeling.FittedModel], None]) -> None:
+    """Tune every model that has no predictions yet, refit its best candidate and ``write`` its results.
+
+    The fits of all models start in order and share the cluster. Fold scores are written before a
+    model's predictions, which mark it as finished.
+    """
+    spark = train.sparkSession
+
+    def finish(name: str, search: tuning.Search) -> None:
+        _, scores, fitted = search.result()
+        rows = [(name, c, tuning.params_map(search.candidates[c]), f, s, reason) for c, f, s, reason in scores]
+        schema = "model string, candidate int, params map<string,string>, fold int, score double, failure string"
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{out}/fold_scores/{name}")
+        fitted.save(f"{out}/models/{name}")
+        write(name, fitted)
+
+    with ThreadPoolExecutor(SEARCH_PARALLELISM) as fits, ThreadPoolExecutor(SEARCH_PARALLELISM) as finished:
+        running = []
+        for name in names:
+            if path_exists(spark, f"{out}/predictions/{name}/_SUCCESS"):
+                continue
+            learner = catalog.spec(name)
+            score = tuning.accuracy_score if learner.task == "classification" else tuning.neg_mse_score
+            search = tuning.Search(fits, train, name, grids.get(name) or [learner.defaults], NUMERIC, CATEGORICAL, target, KEY[0], folds, score)
+            running.append(finished.submit(finish, name, search))
+        for done in running:
+            done.result()
 
 
 def _settings(spark: SparkSession, out: str, name: str) -> dict[str, str]:
@@ -82,7 +103,7 @@ def write_classifier_comparison(
 ) -> DataFrame:
     """Split, rebalance per model, tune, pick thresholds and rank all classifiers on one holdout.
 
-    Models are fitted one after another, in order; ``grids`` lists the settings to try for each
+    ``grids`` lists the settings to try for each
     (default: its usual settings alone), judged on ``folds`` folds. ``max_models`` stops after so many.
     """
     names = names or CLASSIFIER_ORDER
@@ -92,11 +113,7 @@ def write_classifier_comparison(
     texts = [_label_text(v) for v in labels]
     interest = interest or [texts[-1]]
 
-    def fit_one(name: str) -> None:
-        pred_path = f"{out}/predictions/{name}"
-        if path_exists(spark, f"{pred_path}/_SUCCESS"):
-            return
-        fitted = _tuned(train, name, out, grids or {}, target, KEY[0], folds, NUMERIC, CATEGORICAL)
+    def write(name: str, fitted: modeling.FittedModel) -> None:
         scored = fitted.score(test).select(
             F.lit(names.index(name)).cast("long").alias("run_id"),
             F.col("row_id").alias("record_id"),
@@ -105,22 +122,20 @@ def write_classifier_comparison(
             "probs",
             F.current_timestamp().alias("scored_at"),
         )
-        fitted.save(f"{out}/models/{name}")
-        scored.write.mode("overwrite").parquet(pred_path)
+        scored.write.mode("overwrite").parquet(f"{out}/predictions/{name}")
 
-    for name in names[:max_models]:
-        fit_one(name)
+    _fit_models(train, names[:max_models], out, grids or {}, target, folds, write)
     done = [n for n in names if path_exists(spark, f"{out}/predictions/{n}/_SUCCESS")]
-    catalog = _catalog(spark, names, "classification", target, texts, interest, threshold_metric)
+    runs = _catalog(spark, names, "classification", target, texts, interest, threshold_metric)
     scores = spark.read.parquet(*[f"{out}/predictions/{n}" for n in done])
-    final = ev.final_predictions(scores, catalog)
-    thresholds = ev.optimal_threshold(scores, catalog).select("run_id", "threshold")
+    final = ev.final_predictions(scores, runs)
+    thresholds = ev.optimal_threshold(scores, runs).select("run_id", "threshold")
     board = (
-        catalog.select("run_id", F.col("model_name").alias("model"))
+        runs.select("run_id", F.col("model_name").alias("model"))
         .join(ev.accuracy(final), "run_id")
         .join(ev.weighted_prf(final), "run_id")
-        .join(ev.roc_auc(scores, catalog), "run_id", "left")
-        .join(ev.pr_auc(scores, catalog), "run_id", "left")
+        .join(ev.roc_auc(scores, runs), "run_id", "left")
+        .join(ev.pr_auc(scores, runs), "run_id", "left")
         .join(thresholds, "run_id", "left")
     )
     params = spark.createDataFrame(
@@ -129,11 +144,11 @@ def write_classifier_comparison(
     board = board.join(params, "run_id").orderBy(F.col("accuracy").desc(), "run_id")
     board = board.select("model", "accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc", "threshold", "best_params")
     board.write.mode("overwrite").parquet(f"{out}/leaderboard")
-    ev.confusion_matrix(final).join(catalog.select("run_id", F.col("model_name").alias("model")), "run_id").write.mode("overwrite").partitionBy(
+    ev.confusion_matrix(final).join(runs.select("run_id", F.col("model_name").alias("model")), "run_id").write.mode("overwrite").partitionBy(
         "model"
     ).parquet(f"{out}/confusion_matrix")
-    counts = ev.sweep_counts(ev.binary_scores(scores, catalog))
-    named = catalog.select("run_id", F.col("model_name").alias("model"))
+    counts = ev.sweep_counts(ev.binary_scores(scores, runs))
+    named = runs.select("run_id", F.col("model_name").alias("model"))
     ev.roc_points(counts).join(named, "run_id").write.mode("overwrite").partitionBy("model").parquet(f"{out}/roc_curve")
     ev.pr_points(counts).join(named, "run_id").write.mode("overwrite").partitionBy("model").parquet(f"{out}/pr_curve")
     board = spark.read.parquet(f"{out}/leaderboard")
@@ -168,29 +183,21 @@ def write_regressor_comparison(
             [(target, n, w, p, bool(p < 0.05), n > 5000)], "target string, n bigint, w double, p_value double, warn boolean, large_n boolean"
         ).write.mode("overwrite").parquet(f"{out}/normality")
 
-    def fit_one(name: str) -> None:
-        pred_path = f"{out}/predictions/{name}"
-        if path_exists(spark, f"{pred_path}/_SUCCESS"):
-            return
-        fitted = _tuned(train, name, out, grids or {}, target, KEY[0], folds, NUMERIC, CATEGORICAL)
+    def write(name: str, fitted: modeling.FittedModel) -> None:
         scored = fitted.score(test).select(
             F.lit(names.index(name)).cast("long").alias("run_id"),
             F.col("row_id").alias("record_id"),
             F.col(target).cast("double").alias("actual"),
             F.col("predicted").cast("double").alias("predicted"),
+            F.current_timestamp().alias("scored_at"),
         )
-        fitted.save(f"{out}/models/{name}")
-        scored.write.mode("overwrite").parquet(pred_path)
-        spark.createDataFrame([(name, datetime.now(timezone.utc))], "model string, fitted_at timestamp").write.mode("append").parquet(
-            f"{out}/fit_log"
-        )
+        scored.write.mode("overwrite").parquet(f"{out}/predictions/{name}")
 
-    for name in names[:max_models]:
-        fit_one(name)
+    _fit_models(train, names[:max_models], out, grids or {}, target, folds, write)
     done = [n for n in names if path_exists(spark, f"{out}/predictions/{n}/_SUCCESS")]
-    catalog = _catalog(spark, names, "regression", target, None, None, None)
+    runs = _catalog(spark, names, "regression", target, None, None, None)
     preds = spark.read.parquet(*[f"{out}/predictions/{n}" for n in done])
-    metrics = ev.regression_metrics(preds, catalog)
+    metrics = ev.regression_metrics(preds, runs)
     params = spark.createDataFrame(
         [(i, _settings(spark, out, n)) for i, n in enumerate(names) if n in done], "run_id long, best_params map<string,string>"
     )
@@ -198,7 +205,7 @@ def write_regressor_comparison(
         F.col("model_name").alias("model"), "mse", "rmse", "mae", "r2", "best_params"
     )
     board.write.mode("overwrite").parquet(f"{out}/leaderboard")
-    preds.join(catalog.select("run_id", F.col("model_name").alias("model")), "run_id").write.mode("overwrite").partitionBy("model").parquet(
+    preds.join(runs.select("run_id", F.col("model_name").alias("model")), "run_id").write.mode("overwrite").partitionBy("model").parquet(
         f"{out}/actual_vs_predicted"
     )
     board = spark.read.parquet(f"{out}/leaderboard")
@@ -252,7 +259,7 @@ def write_grid_search(spark: SparkSession, folder: str, out: str) -> DataFrame:
     ranked, scores, _ = tuning.search(
         train, "logistic_regression", candidates, NUMERIC, CATEGORICAL, BINARY_TARGET, KEY[0], 5, tuning.accuracy_score
     )
-    spark.createDataFrame([(c, f, s) for c, f, s in scores], "candidate int, fold int, score double").write.mode("overwrite").parquet(
+    spark.createDataFrame(scores, "candidate int, fold int, score double, failure string").write.mode("overwrite").parquet(
         f"{out}/fold_scores"
     )
     rows = [(r["candidate"], tuning.params_map(candidates[r["candidate"]]), r["mean"], r["std"], r["rank"], r["rank"] == 1) for r in ranked]
@@ -270,7 +277,7 @@ def write_random_search(spark: SparkSession, folder: str, out: str, n_iter: int
     ranked, scores, _ = tuning.search(
         train, "random_forest_regressor", candidates, NUMERIC, CATEGORICAL, VALUE_TARGET, KEY[0], 5, tuning.neg_mse_score, SEARCH_PARALLELISM
     )
-    spark.createDataFrame([(c, f, s) for c, f, s in scores], "draw int, fold int, score double").write.mode("overwrite").parquet(
+    spark.createDataFrame(scores, "draw int, fold int, score double, failure string").write.mode("overwrite").parquet(
         f"{out}/fold_scores"
     )
     rows = [(r["candidate"], tuning.params_map(candidates[r["candidate"]]), r["mean"], r["rank"], r["rank"] == 1) for r in ranked]
