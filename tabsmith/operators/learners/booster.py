@@ -398,11 +398,10 @@ def _set_leaf_values(tree: dict, info: dict, lam: float, lr: float) -> None:
 
 def bin_edges(base: DataFrame, n_feat: int, max_bins: int) -> list[np.ndarray]:
     """Cut values of each feature: distinct approximate quantiles below the largest value."""
-    cols = [F.col("x")[i].alias(f"f{i}") for i in range(n_feat)]
-    wide = base.select(*cols)
-    probs = [i / (max_bins - 1) for i in range(1, max_bins - 1)]
-    qs = wide.approxQuantile([f"f{i}" for i in range(n_feat)], [0.0] + probs + [1.0], 1.0 / (4 * max_bins))
-    return [np.unique(np.asarray(q, dtype=float))[:-1] for q in qs]
+    probs = [i / (max_bins - 1) for i in range(max_bins)]
+    quantiles = F.percentile_approx("value", probs, 4 * max_bins).alias("q")
+    found = {r["feature"]: r["q"] for r in base.select(F.posexplode("x").alias("feature", "value")).groupBy("feature").agg(quantiles).collect()}
+    return [np.unique(np.asarray(found[i], dtype=float))[:-1] for i in range(n_feat)]
 
 
 def binned(batches: Iterator[pa.RecordBatch], edges: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

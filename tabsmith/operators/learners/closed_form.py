@@ -55,28 +55,19 @@ class GaussianNaiveBayes(Estimator, _ArrayLearnerParams, DefaultParamsReadable,
 
     def _fit(self, df: DataFrame) -> "GaussianNaiveBayesModel":
         fcol, ycol = self.getOrDefault(self.featuresCol), self.getOrDefault(self.labelCol)
-        d = _n_features(df, fcol)
-        x = [F.col(fcol)[j].cast("double") for j in range(d)]
-        overall = df.agg(*[F.var_pop(x[j]).alias(f"v{j}") for j in range(d)]).first()
-        eps = self.getOrDefault(self.varSmoothing) * max(float(overall[f"v{j}"] or 0.0) for j in range(d))
-        rows = (
-            df.groupBy(F.col(ycol).cast("int").alias("y"))
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                *[F.avg(x[j]).alias(f"m{j}") for j in range(d)],
-                *[F.var_pop(x[j]).alias(f"v{j}") for j in range(d)],
-            )
-            .orderBy("y")
-            .collect()
-        )
-        total = sum(r["n"] for r in rows)
+        cells = df.select(F.col(ycol).cast("int").alias("y"), F.posexplode(fcol).alias("j", "x"))
+        rows = cells.groupBy("y", "j").agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.var_pop("x").alias("var")).collect()  # a row for each class and feature
+        classes = sorted({r["y"] for r in rows})
+        d = 1 + max(r["j"] for r in rows)
+        n, mean, var = np.zeros((len(classes), 1)), np.zeros((len(classes), d)), np.zeros((len(classes), d))
+        for r in rows:
+            i = classes.index(r["y"])
+            n[i], mean[i, r["j"]], var[i, r["j"]] = r["n"], r["mean"], r["var"]
+        share = n / n.sum()
+        overall = (share * (var + (mean - (share * mean).sum(axis=0)) ** 2)).sum(axis=0)
+        eps = self.getOrDefault(self.varSmoothing) * float(overall.max())
         model = GaussianNaiveBayesModel(featuresCol=fcol)
-        model._set(
-            classes=[int(r["y"]) for r in rows],
-            logPriors=[math.log(r["n"] / total) for r in rows],
-            means=[[float(r[f"m{j}"]) for j in range(d)] for r in rows],
-            variances=[[float(r[f"v{j}"]) + eps for j in range(d)] for r in rows],
-        )
+        model._set(classes=classes, logPriors=np.log(share[:, 0]).tolist(), means=mean.tolist(), variances=(var + eps).tolist())
         return model
 
 

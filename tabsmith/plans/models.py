@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsmith.operators import modeling, sampling
+from tabsmith.operators.importance import permutation_importance
 from tabsmith.plans.loans import BINARY_TARGET, CATEGORICAL, KEY, MULTI_TARGET, NUMERIC, SEED, VALUE_TARGET, working_rows
+from tabsmith.session import materialize
 
 
 def class_split(spark: SparkSession, folder: str, target: str = BINARY_TARGET) -> DataFrame:
@@ -117,3 +119,10 @@ def predict_proba(spark: SparkSession, folder: str) -> DataFrame:
     )
     scored = fitted.score(split.filter(F.col("is_test")))
     return scored.select("app_id", F.col(MULTI_TARGET).alias("actual"), "probs", F.col("predicted").cast("string").alias("predicted"))
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each predictor contributes to a forest's ranking of held-out applications by default risk."""
+    split = materialize(class_split(spark, folder).withColumn("row_id", F.monotonically_increasing_id()))
+    fitted = modeling.fit_model(split.where("NOT is_test"), "random_forest_classifier", NUMERIC, CATEGORICAL, BINARY_TARGET, KEY[0])
+    return permutation_importance(fitted, split.where("is_test"), [*NUMERIC, *CATEGORICAL], "row_id")
