@@ -22,10 +22,10 @@ MOST_CELLS = 1 << 29
 ROWS = 2
 SLICES = 32
 #: Windows that a task handles at once, and that meet in one group of the exact pass.
-PIECE, GROUP = 1 << 18, 1 << 18
+PIECE, GROUP = 1 << 17, 1 << 18
 #: Words whose smallest hash within a window names the window's group, so that neighbours mostly share it.
 ANCHOR_WORDS = 4
-MOST_CACHED_WORDS = 400_000
+MOST_CACHED_WORDS = 200_000
 _HASH = np.dtype([("lo", "<u8"), ("hi", "<u4")])
 _FOUND = ["group", "doc", "tie", "starts", "hashes"]
 _BASES = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
