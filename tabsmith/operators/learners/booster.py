@@ -53,6 +53,9 @@ class _BoosterParams(Params):
     regLambda = Param(Params._dummy(), "regLambda", "L2 penalty on leaf values", TypeConverters.toFloat)
     minChildHessian = Param(Params._dummy(), "minChildHessian", "minimum hessian per child", TypeConverters.toFloat)
     minChildRows = Param(Params._dummy(), "minChildRows", "minimum rows per child", TypeConverters.toInt)
+    rowShare = Param(Params._dummy(), "rowShare", "share of the rows drawn for each round", TypeConverters.toFloat)
+    columnShare = Param(Params._dummy(), "columnShare", "share of the features drawn for each round", TypeConverters.toFloat)
+    seed = Param(Params._dummy(), "seed", "seed of these draws", TypeConverters.toInt)
     maxBins = Param(Params._dummy(), "maxBins", "bins per feature", TypeConverters.toInt)
     numClasses = Param(Params._dummy(), "numClasses", "classes for multiclass", TypeConverters.toInt)
     featuresCol = Param(Params._dummy(), "featuresCol", "feature array column", TypeConverters.toString)
@@ -72,6 +75,9 @@ class _BoosterParams(Params):
             regLambda=1.0,
             minChildHessian=1.0,
             minChildRows=1,
+            rowShare=1.0,
+            columnShare=1.0,
+            seed=42,
             maxBins=256,
             numClasses=2,
             featuresCol="features_array",
@@ -160,9 +166,12 @@ class _Rows:
         self.margins = np.tile(init, (len(self.y), 1))
         return init
 
-    def begin_round(self, objective: str, trees: list[dict]) -> None:
+    def begin_round(self, objective: str, trees: list[dict], drawn: np.ndarray | None = None) -> None:
         g, h = _grad_hess(objective, self.margins, self.y, self.w)
         self.stats = [np.column_stack([g[:, c], h[:, c], np.ones(len(self.y)), self.w]) for c in range(len(trees))]
+        if drawn is not None:
+            for stats in self.stats:
+                stats[~drawn] = 0
         self.trees = trees
         self.members = [{0: np.arange(len(self.y))} for _ in trees]
         self.totals: dict[tuple[int, int], np.ndarray] = {}
@@ -250,7 +259,7 @@ class HistogramBooster(Estimator, _BoosterParams, DefaultParamsReadable, Default
             x, y, w = binned(batches, edges)
             rows = _Rows(x, y, w, sizes, _gather_sums(context))
             init = rows.start(objective, k)
-            trees = [_grow_round(rows, settings, sizes, k) for _ in range(settings["numTrees"])]
+            trees = [_grow_round(rows, settings, sizes, k, (number, context.partitionId())) for number in range(settings["numTrees"])]
             if context.partitionId() == 0:
                 yield pa.RecordBatch.from_pydict({"fitted": pa.array([pickle.dumps((init, trees))], pa.binary())})
 
@@ -266,19 +275,24 @@ class HistogramBooster(Estimator, _BoosterParams, DefaultParamsReadable, Default
         return model
 
 
-def _grow_round(rows: _Rows, settings: dict, sizes: list[int], k: int) -> list[dict]:
-    """One tree for each class, grown on the gradients at the current margins."""
+def _grow_round(rows: _Rows, settings: dict, sizes: list[int], k: int, place: tuple[int, int]) -> list[dict]:
+    """One tree for each class, grown on the gradients at the current margins; ``place`` is (round, task)."""
     lam, lr = settings["regLambda"], settings["learningRate"]
     by_weight = settings["splitOn"] == "weight"
     max_depth = settings["maxDepth"] or 10**6
     max_leaves = settings["maxLeaves"] or 10**9
     partial = [_new_tree() for _ in range(k)]
     info: list[dict] = [{} for _ in range(k)]  # per class: node -> (totals, best split)
-    rows.begin_round(settings["objective"], partial)
+    drawn = np.random.default_rng([settings["seed"], 0, *place]).random(len(rows.y)) < settings["rowShare"] if settings["rowShare"] < 1 else None
+    rows.begin_round(settings["objective"], partial, drawn)
+    tried = np.ones(len(sizes), bool)
+    if settings["columnShare"] < 1:
+        left_out = len(sizes) - max(1, round(settings["columnShare"] * len(sizes)))
+        tried[np.random.default_rng([settings["seed"], 1, place[0]]).permutation(len(sizes))[:left_out]] = False
 
     def run_pass(targets):
         for (c, nd), hist in zip(targets, rows.histograms(targets)):
-            info[c][nd] = _best_split(hist, sizes, lam, by_weight, settings["minChildHessian"], settings["minChildRows"])
+            info[c][nd] = _best_split(hist, sizes, lam, by_weight, settings["minChildHessian"], settings["minChildRows"], tried)
 
     def split(c, nd):
         t = partial[c]
@@ -358,8 +372,8 @@ def _grow_leafwise(classes, partial, info, run_pass, split, can_split, max_leave
 
 
 
-def _best_split(hist: np.ndarray, sizes: list[int], lam: float, by_weight: bool, min_h: float, min_rows: int) -> dict:
-    """Totals of a node and its best (feature, bin) split from its sums per bin of every feature."""
+def _best_split(hist: np.ndarray, sizes: list[int], lam: float, by_weight: bool, min_h: float, min_rows: int, tried: np.ndarray) -> dict:
+    """Totals of a node and its best (feature, bin) split, among the features ``tried``, from its sums per bin of every feature."""
     offsets = np.concatenate([[0], np.cumsum(sizes)])
     tot = hist[: offsets[1]].sum(axis=0)
     G, H, N, W = tot
@@ -378,7 +392,7 @@ def _best_split(hist: np.ndarray, sizes: list[int], lam: float, by_weight: bool,
     sr = (wr if by_weight else hr) + lam
     with np.errstate(divide="ignore", invalid="ignore"):
         gain = gl * gl / sl + gr * gr / sr - parent
-    ok = (nl >= min_rows) & (nr >= min_rows) & (hl >= min_h) & (hr >= min_h) & (sl > 0) & (sr > 0)
+    ok = (nl >= min_rows) & (nr >= min_rows) & (hl >= min_h) & (hr >= min_h) & (sl > 0) & (sr > 0) & tried[feature]
     gain = np.where(ok & np.isfinite(gain), gain, -np.inf)
     best = None
     if gain.size and np.max(gain) > 1e-12:
@@ -440,6 +454,10 @@ class HistogramBoosterModel(Model, DefaultParamsReadable, DefaultParamsWritable)
         self._setDefault(objective="binary", numClasses=2, featuresCol="features_array", init=[0.0], trees=[])
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
+    def first_trees(self, n: int) -> "HistogramBoosterModel":
+        """The model after ``n`` rounds, which is what fitting so many would have given."""
+        return self.copy()._set(trees=self.getOrDefault(self.trees)[:n])
+
     def _transform(self, df: DataFrame) -> DataFrame:
         ship_package(df.sparkSession)
         objective = self.getOrDefault(self.objective)

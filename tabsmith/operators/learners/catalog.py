@@ -3,7 +3,7 @@
 Classifiers work on label codes 0..k-1 and produce ``prediction`` (a code) and ``probs`` (one
 probability per class); regressors produce ``prediction``. MLlib learners read the feature
 vector; the others read the feature array. Trees, forests, boosters and naive Bayes use
-unscaled numerics; the rest standardise them.
+unscaled numerics; the rest standardise them. ``checked`` rejects settings that a learner does not apply.
 """
 
 from __future__ import annotations
@@ -13,10 +13,9 @@ from dataclasses import dataclass, field
 
 from pyspark import keyword_only
 from pyspark.ml import Transformer
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 
@@ -24,11 +23,28 @@ from tabsmith.operators.learners.booster import HistogramBooster
 from tabsmith.operators.learners.closed_form import GaussianNaiveBayes, LeastSquaresRegressor
 from tabsmith.operators.learners.forest import RandomForest
 from tabsmith.operators.learners.kernel import NystromSVC, NystromSVR
+from tabsmith.operators.learners.linear import LinearClassifier
 from tabsmith.operators.learners.neighbours import NearestNeighbours
-
-# MLlib trees are grown to at most this depth where an unlimited depth is asked for.
-TREE_MAX_DEPTH = 30
-TREE_BINS = 128
+from tabsmith.operators.learners.tree import DEEPEST, LimitedTree
+
+# Share of the L1 penalty that each penalty stands for.
+PENALTIES = {"l2": 0.0, "elasticnet": 0.15, "l1": 1.0, "none": 0.0}
+
+# Settings that take one of a few words; all others take numbers, or the word of their default.
+WORDS_OR_NUMBERS = ("gamma", "max_depth")
+CHOICES: dict[str, dict[str, tuple[str, ...]]] = {
+    "sgd_classifier": {"loss": ("log_loss", "hinge", "modified_huber", "squared_error"), "penalty": tuple(PENALTIES)},
+    "logistic_regression": {"penalty": tuple(PENALTIES)},
+    "decision_tree_classifier": {"criterion": ("gini", "entropy"), "max_depth": ("none",)},
+    "decision_tree_regressor": {"criterion": ("squared_error", "friedman_mse")},
+    "random_forest_classifier": {"max_features": ("sqrt", "log2", "all")},
+    "random_forest_regressor": {"max_features": ("sqrt", "log2", "all")},
+    "svm_classifier": {"kernel": ("rbf", "linear", "poly", "sigmoid"), "gamma": ("scale", "auto")},
+    "svm_regressor": {"kernel": ("rbf", "linear", "poly")},
+    "knn_classifier": {"weights": ("uniform", "distance"), "metric": ("euclidean", "manhattan")},
+    "knn_regressor": {"weights": ("uniform", "distance")},
+    "linear_regression": {"fit_intercept": ("true", "false"), "positive": ("true", "false")},
+}
 
 
 class ProbabilityArray(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -77,27 +93,30 @@ def _booster(ctx: Context, objective_binary: bool, **kw) -> HistogramBooster:
     return HistogramBooster(objective=objective, numClasses=ctx.n_classes, featuresCol="features_array", labelCol="label", **_w(ctx), **kw)
 
 
-def _logistic(p: dict, ctx: Context) -> list:
-    reg = 1.0 / (float(p["C"]) * ctx.weight_sum)
+def _logistic(p: dict, ctx: Context, reg: float | None = None) -> list:
+    penalty = str(p["penalty"]).lower()
+    reg = 0.0 if penalty == "none" else reg or 1.0 / (float(p["C"]) * ctx.weight_sum)
     return [
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, standardization=False, maxIter=500, tol=1e-9, **_w(ctx)),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=PENALTIES[penalty], standardization=False, maxIter=500, tol=1e-9, **_w(ctx)),
         ProbabilityArray(),
     ]
 
 
 def _sgd(p: dict, ctx: Context) -> list:
-    return [
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=float(p["alpha"]), elasticNetParam=0.0, standardization=False, maxIter=200, tol=1e-7, **_w(ctx)),
-        ProbabilityArray(),
-    ]
+    penalty, alpha = str(p["penalty"]).lower(), float(p["alpha"])
+    if p["loss"] == "log_loss":
+        return _logistic(p, ctx, alpha)
+    alpha = 0.0 if penalty == "none" else alpha
+    return [LinearClassifier(loss=p["loss"], alpha=alpha, l1Share=PENALTIES[penalty], numClasses=ctx.n_classes, **_w(ctx))]
+
+
+def _tree(p: dict, ctx: Context, impurity: str) -> list:
+    depth = DEEPEST if str(p["max_depth"]).lower() == "none" else int(p["max_depth"])
+    return [LimitedTree(maxDepth=depth, minSplit=int(p["min_samples_split"]), impurity=impurity, **_w(ctx))]
 
 
 def _dt_clf(p: dict, ctx: Context) -> list:
-    depth = int(p["max_depth"]) if p.get("max_depth") not in (None, "none") else TREE_MAX_DEPTH
-    return [
-        DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=depth, impurity=p["criterion"], maxBins=TREE_BINS, seed=42, **_w(ctx)),
-        ProbabilityArray(),
-    ]
+    return _tree(p, ctx, p["criterion"])
 
 
 def _forest(p: dict, ctx: Context, classes: int) -> list:
@@ -121,7 +140,7 @@ def _gb_clf(p: dict, ctx: Context) -> list:
 def _depthwise_clf(p: dict, ctx: Context) -> list:
     return [
         _booster(ctx, True, growth="depthwise", splitOn="hessian", numTrees=int(p["n_estimators"]), learningRate=float(p["learning_rate"]),
-                 maxDepth=int(p["max_depth"]), regLambda=1.0, minChildHessian=1.0, minChildRows=1)
+                 maxDepth=int(p["max_depth"]), regLambda=1.0, minChildHessian=1.0, minChildRows=1, columnShare=float(p["colsample_bytree"]))
     ]
 
 
@@ -135,11 +154,12 @@ def _leafwise_clf(p: dict, ctx: Context) -> list:
 
 
 def _svc(p: dict, ctx: Context) -> list:
-    return [NystromSVC(featuresCol="features_array", labelCol="label", keyCol=ctx.key, C=float(p["C"]), **_w(ctx))]
+    return [NystromSVC(featuresCol="features_array", labelCol="label", keyCol=ctx.key, C=float(p["C"]), kernel=p["kernel"], gamma=str(p["gamma"]), numClasses=ctx.n_classes, **_w(ctx))]
 
 
 def _knn_clf(p: dict, ctx: Context) -> list:
-    return [NearestNeighbours(k=int(p["n_neighbors"]), featuresCol="features_array", labelCol="label", keyCol=ctx.key, mode="vote", numClasses=ctx.n_classes)]
+    return [NearestNeighbours(k=int(p["n_neighbors"]), featuresCol="features_array", labelCol="label", keyCol=ctx.key, mode="vote", numClasses=ctx.n_classes,
+                              weights=p["weights"], metric=p["metric"])]
 
 
 def _nb(p: dict, ctx: Context) -> list:
@@ -147,12 +167,12 @@ def _nb(p: dict, ctx: Context) -> list:
 
 
 def _linreg(p: dict, ctx: Context) -> list:
-    return [LeastSquaresRegressor(featuresCol="features_array", labelCol="label", fitIntercept=str(p["fit_intercept"]).lower() == "true")]
+    return [LeastSquaresRegressor(featuresCol="features_array", labelCol="label", fitIntercept=str(p["fit_intercept"]).lower() == "true",
+                                  positive=str(p["positive"]).lower() == "true")]
 
 
 def _dt_reg(p: dict, ctx: Context) -> list:
-    depth = int(p["max_depth"]) if p.get("max_depth") not in (None, "none") else TREE_MAX_DEPTH
-    return [DecisionTreeRegressor(featuresCol="features", labelCol="label", maxDepth=depth, impurity="variance", maxBins=TREE_BINS, seed=42)]
+    return _tree(p, ctx, "variance")  # both criteria rank the splits of a node alike
 
 
 def _rf_reg(p: dict, ctx: Context) -> list:
@@ -166,7 +186,8 @@ def _gb_reg(p: dict, ctx: Context) -> list:
 
 def _depthwise_reg(p: dict, ctx: Context) -> list:
     return [_booster(ctx, False, regression=True, growth="depthwise", splitOn="hessian", numTrees=int(p["n_estimators"]),
-                     learningRate=float(p["learning_rate"]), maxDepth=int(p["max_depth"]), regLambda=1.0, minChildHessian=1.0, minChildRows=1)]
+                     learningRate=float(p["learning_rate"]), maxDepth=int(p["max_depth"]), regLambda=1.0, minChildHessian=1.0, minChildRows=1,
+                     rowShare=float(p["subsample"]))]
 
 
 def _leafwise_reg(p: dict, ctx: Context) -> list:
@@ -176,11 +197,12 @@ def _leafwise_reg(p: dict, ctx: Context) -> list:
 
 
 def _svr(p: dict, ctx: Context) -> list:
-    return [NystromSVR(featuresCol="features_array", labelCol="label", keyCol=ctx.key, C=float(p["C"]), epsilon=float(p["epsilon"]))]
+    return [NystromSVR(featuresCol="features_array", labelCol="label", keyCol=ctx.key, C=float(p["C"]), epsilon=float(p["epsilon"]), kernel=p["kernel"])]
 
 
 def _knn_reg(p: dict, ctx: Context) -> list:
-    return [NearestNeighbours(k=int(p["n_neighbors"]), featuresCol="features_array", labelCol="label", keyCol=ctx.key, mode="mean")]
+    return [NearestNeighbours(k=int(p["n_neighbors"]), featuresCol="features_array", labelCol="label", keyCol=ctx.key, mode="mean", weights=p["weights"],
+                              metric={1: "manhattan", 2: "euclidean"}[int(p["p"])])]
 
 
 # Default settings of each learner (the first candidate of its search space).
@@ -210,6 +232,26 @@ REGRESSORS: dict[str, LearnerSpec] = {
 
 
 def spec(name: str) -> LearnerSpec:
-    if name in CLASSIFIERS:
-        return CLASSIFIERS[name]
-    return REGRESSORS[name]
+    if name not in CLASSIFIERS and name not in REGRESSORS:
+        raise KeyError(f"no model {name!r}; choose from {', '.join([*CLASSIFIERS, *REGRESSORS])}")
+    return CLASSIFIERS.get(name) or REGRESSORS[name]
+
+
+def checked(name: str, settings: dict | None = None) -> dict:
+    """All settings of learner ``name``; a KeyError tells which setting or value it doesn't know."""
+    defaults = spec(name).defaults
+    for setting, value in (settings or {}).items():
+        if setting not in defaults:
+            raise KeyError(f"{name} has no setting {setting!r}; it has {', '.join(defaults)}")
+        words = CHOICES.get(name, {}).get(setting, ())
+        numeric = not words or setting in WORDS_OR_NUMBERS
+        if not (value == defaults[setting] or str(value).lower() in words or numeric and _number(value)):
+            raise KeyError(f"{name} can't take {setting} = {value!r}" + (f"; choose from {', '.join(words)}" if words else ""))
+    return {**defaults, **(settings or {})}
+
+
+def _number(value: object) -> bool:
+    try:
+        return float(value) == float(value) and not isinstance(value, bool)
+    except (TypeError, ValueError):
+        return False

@@ -5,7 +5,7 @@
   Prediction is a log-likelihood per class written as column expressions, then a softmax.
 - ``LeastSquaresRegressor``: one centred cross-product pass over [features, label]; the
   coefficients are the minimum-norm least-squares solution (a full one-hot block is collinear
-  with the intercept), the intercept is ȳ − x̄·w.
+  with the intercept) or the best ones of at least zero, the intercept is ȳ − x̄·w.
 """
 
 from __future__ import annotations
@@ -107,11 +107,12 @@ class GaussianNaiveBayesModel(Model, DefaultParamsReadable, DefaultParamsWritabl
 
 class LeastSquaresRegressor(Estimator, _ArrayLearnerParams, DefaultParamsReadable, DefaultParamsWritable):
     fitIntercept = Param(Params._dummy(), "fitIntercept", "fit an intercept", TypeConverters.toBoolean)
+    positive = Param(Params._dummy(), "positive", "keep coefficients at or above zero", TypeConverters.toBoolean)
 
     @keyword_only
-    def __init__(self, *, featuresCol="features_array", labelCol="label", fitIntercept=True) -> None:
+    def __init__(self, *, featuresCol="features_array", labelCol="label", fitIntercept=True, positive=False) -> None:
         super().__init__()
-        self._setDefault(fitIntercept=True)
+        self._setDefault(fitIntercept=True, positive=False)
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "LinearModel":
@@ -120,13 +121,14 @@ class LeastSquaresRegressor(Estimator, _ArrayLearnerParams, DefaultParamsReadabl
         cols = [f"_x{j}" for j in range(d)] + ["_y"]
         wide = df.select(*[F.col(fcol)[j].cast("double").alias(f"_x{j}") for j in range(d)], F.col(ycol).cast("double").alias("_y"))
         m = moments(wide, cols)
+        solve = non_negative_solve if self.getOrDefault(self.positive) else min_norm_solve
         if self.getOrDefault(self.fitIntercept):
             cxx, cxy = m.cov[:d, :d], m.cov[:d, d]
-            w = min_norm_solve(cxx, cxy)
+            w = solve(cxx, cxy)
             b = float(m.mean[d] - m.mean[:d] @ w)
         else:
             g = m.raw_gram() / max(m.n, 1)
-            w = min_norm_solve(g[:d, :d], g[:d, d])
+            w = solve(g[:d, :d], g[:d, d])
             b = 0.0
         model = LinearModel(featuresCol=fcol)
         model._set(coefficients=[float(v) for v in w], intercept=b)
@@ -146,6 +148,31 @@ def min_norm_solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return vecs @ (inv * (vecs.T @ b))
 
 
+def non_negative_solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The w ≥ 0 that minimises wᵀ·a·w / 2 − b·w, by the active-set method of Lawson and Hanson (1974)."""
+    w, free = np.zeros(len(b)), np.zeros(len(b), bool)
+    scale = np.sqrt(np.maximum(np.diag(a), 0))
+    slack = 1e-10 * max(np.abs(b).max(initial=0.0), 1e-300)
+    for _ in range(30 * len(b)):
+        pull = np.where(free | (scale == 0), -np.inf, b - a @ w)
+        j = int(np.argmax(pull))
+        if pull[j] <= slack:
+            break
+        free[j] = True
+        while free.any():
+            best = np.zeros(len(b))
+            best[free] = min_norm_solve(a[np.ix_(free, free)], b[free])
+            below = free & (best <= 0)
+            if not below.any():
+                w = best
+                break
+            step = np.min(w[below] / np.maximum(w[below] - best[below], 1e-300))
+            w = w + step * (best - w)
+            free &= w > 1e-12 * max(w.max(), 1e-300)
+            w[~free] = 0
+    return w
+
+
 class LinearModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     featuresCol = Param(Params._dummy(), "featuresCol", "feature array column", TypeConverters.toString)
     coefficients = Param(Params._dummy(), "coefficients", "weights", TypeConverters.toListFloat)

@@ -2,27 +2,26 @@
 
 A bounded set of landmark training rows (the first ``landmarks`` rows in seeded-hash order) gives
 the map φ(x) = k(x, L)·U·Λ^(−1/2) from the eigendecomposition of the landmark kernel matrix, so
-the kernel machine becomes a linear one on φ, trained on all rows by Spark:
+the kernel machine becomes a linear one on φ, trained on all rows until it converges:
 
-- ``NystromSVC``: hinge loss with L2 penalty (MLlib ``LinearSVC``, regParam = 1/(C·Σw)), then
-  Platt probabilities from a one-feature logistic fit to the training margins.
-- ``NystromSVR``: ε-insensitive loss, C·Σ max(0, |y − f| − ε) + ½‖w‖², by full-batch subgradient
-  steps whose gradients are summed per partition.
+- ``NystromSVC``: hinge loss with L2 penalty 1/(C·Σw), each class against the rest if there are more
+  than two, then Platt probabilities from a one-feature logistic fit to the training margins.
+- ``NystromSVR``: ε-insensitive loss, C·Σ max(0, |y − f| − ε) + ½‖w‖².
 
-The RBF width γ defaults to 1/(features · variance of all training feature values).
+Kernels: linear x·z, rbf exp(−γ‖x − z‖²), poly (γ·x·z)³ and sigmoid tanh(γ·x·z). γ is a number, 1/features
+(auto) or 1/(features · variance of all training feature values) (scale).
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import keyword_only
+from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
@@ -30,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabsmith.functions.hashing import seeded_hash
+from tabsmith.operators.learners.linear import fit_linear, outputs
 from tabsmith.session import ship_package
 
 
@@ -45,35 +45,41 @@ def feature_variance(df: DataFrame, col: str) -> tuple[int, float]:
     return int(s["d"]), float(s["s2"] / s["m"] - mean * mean)
 
 
-def _landmark_map(df: DataFrame, col: str, key: str, gamma: float, n_landmarks: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def kernel_matrix(kind: str, gamma: float, x: np.ndarray, land: np.ndarray) -> np.ndarray:
+    inner = x @ land.T
+    if kind == "linear":
+        return inner
+    if kind == "poly":
+        return (gamma * inner) ** 3
+    if kind == "sigmoid":
+        return np.tanh(gamma * inner)
+    d2 = (x * x).sum(axis=1)[:, None] + (land * land).sum(axis=1)[None, :] - 2.0 * inner
+    return np.exp(-gamma * np.maximum(d2, 0.0))
+
+
+def _landmark_map(df: DataFrame, col: str, key: str, kind: str, gamma: float, n_landmarks: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     rows = df.select(col, seeded_hash(f"{seed}|landmark", key).alias("_h"), key).orderBy("_h", key).limit(n_landmarks).collect()
     land = np.array([r[col] for r in rows], dtype=float)
-    d2 = ((land[:, None, :] - land[None, :, :]) ** 2).sum(axis=2)
-    kmm = np.exp(-gamma * d2)
-    vals, vecs = np.linalg.eigh(kmm)
+    vals, vecs = np.linalg.eigh(kernel_matrix(kind, gamma, land, land))
     keep = vals > 1e-10 * vals.max()
-    proj = vecs[:, keep] / np.sqrt(vals[keep])
-    return land, proj
+    return land, vecs[:, keep] / np.sqrt(vals[keep])
 
 
-def _nystrom(col: str, land: np.ndarray, proj: np.ndarray, gamma: float):
+def _nystrom(col: str, land: np.ndarray, proj: np.ndarray, kind: str, gamma: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ln = (land * land).sum(axis=1)
         for b in batches:
             x = np.stack(b[col].to_numpy()).astype(float) if len(b) else np.zeros((0, land.shape[1]))
-            d2 = np.maximum((x * x).sum(axis=1)[:, None] + ln[None, :] - 2.0 * x @ land.T, 0.0)
-            phi = np.exp(-gamma * d2) @ proj
             out = b.drop(columns=[col]).copy()
-            out["_phi"] = [row.tolist() for row in phi]
+            out["_phi"] = list(kernel_matrix(kind, gamma, x, land) @ proj)
             yield out
 
     return run
 
 
-def nystrom_features(df: DataFrame, col: str, land: np.ndarray, proj: np.ndarray, gamma: float) -> DataFrame:
+def nystrom_features(df: DataFrame, col: str, land: np.ndarray, proj: np.ndarray, kind: str, gamma: float) -> DataFrame:
     keep = [f for f in df.schema.fields if not isinstance(f.dataType, T.UserDefinedType) and f.name != col]
     schema = T.StructType(keep + [T.StructField("_phi", T.ArrayType(T.DoubleType()))])
-    return df.select(*[f.name for f in keep], col).mapInPandas(_nystrom(col, land, proj, gamma), schema)
+    return df.select(*[f.name for f in keep], col).mapInPandas(_nystrom(col, land, proj, kind, gamma), schema)
 
 
 class _KernelParams(Params):
@@ -83,15 +89,36 @@ class _KernelParams(Params):
     keyCol = Param(Params._dummy(), "keyCol", "row key for choosing landmarks", TypeConverters.toString)
     C = Param(Params._dummy(), "C", "inverse regularisation", TypeConverters.toFloat)
     epsilon = Param(Params._dummy(), "epsilon", "tube half-width (regression)", TypeConverters.toFloat)
+    kernel = Param(Params._dummy(), "kernel", "linear, rbf, poly or sigmoid", TypeConverters.toString)
+    gamma = Param(Params._dummy(), "gamma", "scale, auto or a number", TypeConverters.toString)
+    numClasses = Param(Params._dummy(), "numClasses", "classes (classification)", TypeConverters.toInt)
     landmarks = Param(Params._dummy(), "landmarks", "landmark rows", TypeConverters.toInt)
     seed = Param(Params._dummy(), "seed", "seed", TypeConverters.toInt)
 
     def __init__(self) -> None:
         super().__init__()
         self._setDefault(
-            featuresCol="features_array", labelCol="label", weightCol="", keyCol="app_id", C=1.0, epsilon=0.1, landmarks=300, seed=42
+            featuresCol="features_array", labelCol="label", weightCol="", keyCol="app_id", C=1.0, epsilon=0.1, kernel="rbf", gamma="scale",
+            numClasses=2, landmarks=300, seed=42,
         )
 
+    def _mapped(self, df: DataFrame) -> tuple["NystromModel", DataFrame, float]:
+        """The model without its weights, the mapped rows (x, y, w) and the sum of w."""
+        ship_package(df.sparkSession)
+        g = self.getOrDefault
+        col, kind, gamma = g(self.featuresCol), g(self.kernel), g(self.gamma)
+        if gamma in ("scale", "auto"):
+            d, var = feature_variance(df, col)
+            width = 1.0 / (d * (var if gamma == "scale" and var > 0 else 1.0))
+        else:
+            width = float(gamma)
+        land, proj = _landmark_map(df, col, g(self.keyCol), kind, width, g(self.landmarks), g(self.seed))
+        weight = F.col(g(self.weightCol)) if g(self.weightCol) else F.lit(1.0)
+        base = df.select(col, F.col(g(self.labelCol)).cast("double").alias("y"), weight.cast("double").alias("w"))
+        rows = nystrom_features(base, col, land, proj, kind, width).select(F.col("_phi").alias("x"), "y", "w")
+        model = NystromModel()._set(featuresCol=col, kernel=kind, width=width, landmarkRows=land.tolist(), projection=proj.tolist())
+        return model, rows, float(base.agg(F.sum("w")).first()[0])
+
 
 class NystromSVC(Estimator, _KernelParams):
     @keyword_only
@@ -100,135 +127,64 @@ class NystromSVC(Estimator, _KernelParams):
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "NystromModel":
-        ship_package(df.sparkSession)
-        g = self.getOrDefault
-        col = g(self.featuresCol)
-        d, var = feature_variance(df, col)
-        gamma = 1.0 / (d * var) if var > 0 else 1.0
-        land, proj = _landmark_map(df, col, g(self.keyCol), gamma, g(self.landmarks), g(self.seed))
-        wcol = g(self.weightCol)
-        base = df.select(col, F.col(g(self.labelCol)).cast("double").alias("label"), (F.col(wcol) if wcol else F.lit(1.0)).cast("double").alias("w"))
-        phi = nystrom_features(base, col, land, proj, gamma).withColumn("_v", array_to_vector("_phi")).cache()
-        total_w = phi.agg(F.sum("w")).first()[0]
-        svc = LinearSVC(featuresCol="_v", labelCol="label", weightCol="w", regParam=1.0 / (g(self.C) * total_w), maxIter=100, standardization=False, tol=1e-6)
-        svm = svc.fit(phi)
-        coef = svm.coefficients.toArray()
-        b = float(svm.intercept)
-        margins = phi.select("label", (F.aggregate(F.zip_with("_phi", F.array(*[F.lit(float(c)) for c in coef]), lambda a, c: a * c), F.lit(b), lambda s, x: s + x)).alias("m"))
-        platt = LogisticRegression(featuresCol="mv", labelCol="label", regParam=0.0, maxIter=100).fit(
-            margins.withColumn("mv", array_to_vector(F.array("m")))
-        )
-        phi.unpersist()
-        model = NystromModel()
-        model._set(
-            featuresCol=col,
-            gamma=gamma,
-            landmarkRows=land.tolist(),
-            projection=proj.tolist(),
-            coefficients=coef.tolist(),
-            intercept=b,
-            plattA=float(platt.coefficients[0]),
-            plattB=float(platt.intercept),
-            task="classification",
-        )
-        return model
+        classes = max(2, self.getOrDefault(self.numClasses))
+        model, rows, total = self._mapped(df)
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            beta = fit_linear(rows, "hinge", 1.0 / (self.getOrDefault(self.C) * total), classes=classes)
+            margins = rows.select("y", outputs("x", beta).alias("m")).persist(StorageLevel.MEMORY_AND_DISK)
+            platt = []
+            for i in range(len(beta)):
+                own = 1 if classes == 2 else i
+                one = margins.select((F.col("y") == own).cast("double").alias("label"), array_to_vector(F.array(F.col("m")[i])).alias("v"))
+                fit = LogisticRegression(featuresCol="v", labelCol="label", regParam=0.0, maxIter=100).fit(one)
+                platt.append([float(fit.coefficients[0]), float(fit.intercept)])
+            margins.unpersist()
+        finally:
+            rows.unpersist()
+        return model._set(coefficients=beta.tolist(), platt=platt)
 
 
 class NystromSVR(Estimator, _KernelParams):
-    maxIter = Param(Params._dummy(), "maxIter", "subgradient steps", TypeConverters.toInt)
-
     @keyword_only
     def __init__(self, **kwargs) -> None:
         super().__init__()
-        self._setDefault(maxIter=50)
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "NystromModel":
-        ship_package(df.sparkSession)
         g = self.getOrDefault
-        col = g(self.featuresCol)
-        d, var = feature_variance(df, col)
-        gamma = 1.0 / (d * var) if var > 0 else 1.0
-        land, proj = _landmark_map(df, col, g(self.keyCol), gamma, g(self.landmarks), g(self.seed))
-        base = df.select(col, F.col(g(self.labelCol)).cast("double").alias("y"))
-        phi = nystrom_features(base, col, land, proj, gamma).cache()
-        c, eps = g(self.C), g(self.epsilon)
-        ys = phi.agg(F.avg("y"), F.count(F.lit(1))).first()
-        m = proj.shape[1]
-        w = np.zeros(m)
-        b = float(ys[0])
-        for step in range(g(self.maxIter)):
-            gw, gb, loss = _svr_gradient(phi, w, b, eps)
-            grad_w = w + c * gw
-            grad_b = c * gb
-            if np.linalg.norm(grad_w) < 1e-9 and abs(grad_b) < 1e-9:
-                break
-            lr = 1.0 / (c * max(ys[1], 1) + 1.0) / math.sqrt(step + 1.0)
-            w = w - lr * grad_w
-            b = b - lr * grad_b
-        phi.unpersist()
-        model = NystromModel()
-        model._set(
-            featuresCol=col, gamma=gamma, landmarkRows=land.tolist(), projection=proj.tolist(), coefficients=w.tolist(), intercept=b, task="regression"
-        )
-        return model
-
-
-def _svr_gradient(phi: DataFrame, w: np.ndarray, b: float, eps: float) -> tuple[np.ndarray, float, float]:
-    """Subgradient of Σ max(0, |y − f| − ε) at (w, b), summed per partition and then over partitions."""
-    m = len(w)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gw = np.zeros(m)
-        gb = 0.0
-        loss = 0.0
-        for bt in batches:
-            x = np.stack(bt["_phi"].to_numpy()) if len(bt) else np.zeros((0, m))
-            r = bt["y"].to_numpy(dtype=float) - (x @ w + b)
-            out = np.abs(r) > eps
-            s = -np.sign(r) * out
-            gw += x.T @ s
-            gb += s.sum()
-            loss += np.maximum(np.abs(r) - eps, 0.0).sum()
-        yield pd.DataFrame({"i": np.arange(m + 2), "v": np.concatenate([gw, [gb, loss]])})
-
-    rows = phi.mapInPandas(run, "i long, v double").groupBy("i").agg(F.sum("v").alias("v")).collect()
-    vec = np.zeros(m + 2)
-    for r in rows:
-        vec[r["i"]] = r["v"]
-    return vec[:m], float(vec[m]), float(vec[m + 1])
+        model, rows, total = self._mapped(df)
+        beta = fit_linear(rows, "epsilon_insensitive", 1.0 / (g(self.C) * total), epsilon=g(self.epsilon))
+        return model._set(coefficients=beta.tolist())
 
 
 class NystromModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Predicts a value, or, with Platt coefficients, the class of the largest margin and its probabilities."""
+
     featuresCol = Param(Params._dummy(), "featuresCol", "feature array column", TypeConverters.toString)
-    gamma = Param(Params._dummy(), "gamma", "RBF width", TypeConverters.toFloat)
+    kernel = Param(Params._dummy(), "kernel", "linear, rbf, poly or sigmoid", TypeConverters.toString)
+    width = Param(Params._dummy(), "width", "γ of the kernel", TypeConverters.toFloat)
     landmarkRows = Param(Params._dummy(), "landmarkRows", "landmarks", TypeConverters.identity)
     projection = Param(Params._dummy(), "projection", "U·Λ^(−1/2)", TypeConverters.identity)
-    coefficients = Param(Params._dummy(), "coefficients", "weights on φ", TypeConverters.toListFloat)
-    intercept = Param(Params._dummy(), "intercept", "intercept", TypeConverters.toFloat)
-    plattA = Param(Params._dummy(), "plattA", "Platt slope", TypeConverters.toFloat)
-    plattB = Param(Params._dummy(), "plattB", "Platt intercept", TypeConverters.toFloat)
-    task = Param(Params._dummy(), "task", "classification or regression", TypeConverters.toString)
+    coefficients = Param(Params._dummy(), "coefficients", "weights on φ of each fit, the intercept last", TypeConverters.identity)
+    platt = Param(Params._dummy(), "platt", "Platt slope and intercept of each fit (classification)", TypeConverters.identity)
 
     def __init__(self) -> None:
         super().__init__()
-        self._setDefault(plattA=1.0, plattB=0.0, intercept=0.0)
+        self._setDefault(platt=[])
 
     def _transform(self, df: DataFrame) -> DataFrame:
         ship_package(df.sparkSession)
         g = self.getOrDefault
-        col = g(self.featuresCol)
+        col, platt = g(self.featuresCol), g(self.platt)
         land, proj = np.asarray(g(self.landmarkRows)), np.asarray(g(self.projection))
-        phi = nystrom_features(df.withColumn("_keep_x", F.col(col)), col, land, proj, g(self.gamma)).withColumnRenamed("_keep_x", col)
-        coef = F.array(*[F.lit(float(c)) for c in g(self.coefficients)])
-        margin = F.aggregate(F.zip_with("_phi", coef, lambda a, c: a * c), F.lit(float(g(self.intercept))), lambda s, x: s + x)
-        out = phi.withColumn("_margin", margin).drop("_phi")
-        if g(self.task) == "regression":
-            return out.withColumn("prediction", F.col("_margin")).drop("_margin")
-        p1 = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(g(self.plattA)) * F.col("_margin") + F.lit(g(self.plattB)))))
-        return (
-            out.withColumn("_p1", p1)
-            .withColumn("probs", F.array(F.lit(1.0) - F.col("_p1"), F.col("_p1")))
-            .withColumn("prediction", (F.col("_margin") > 0).cast("double"))
-            .drop("_margin", "_p1")
-        )
+        phi = nystrom_features(df.withColumn("_keep_x", F.col(col)), col, land, proj, g(self.kernel), g(self.width)).withColumnRenamed("_keep_x", col)
+        out = phi.withColumn("_margins", outputs("_phi", g(self.coefficients))).drop("_phi")
+        if not platt:
+            return out.withColumn("prediction", F.col("_margins")[0]).drop("_margins")
+        sure = [1 / (1 + F.exp(-(F.col("_margins")[i] * F.lit(a) + F.lit(b)))) for i, (a, b) in enumerate(platt)]
+        if len(platt) == 1:
+            return out.withColumn("probs", F.array(1 - sure[0], sure[0])).withColumn("prediction", (F.col("_margins")[0] > 0).cast("double")).drop("_margins")
+        shares = F.array(*[p / sum(sure) for p in sure])
+        top = F.array_position("_margins", F.array_max("_margins")) - 1
+        return out.withColumn("probs", shares).withColumn("prediction", top.cast("double")).drop("_margins")

@@ -19,7 +19,7 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsmith.functions.hashing import seeded_hash
@@ -29,7 +29,11 @@ BLOCK_ROWS = 2048
 
 
 class NearestNeighbours(Estimator):
-    """Stores the training rows; ``k`` nearest by Euclidean distance, uniform weights."""
+    """Stores the training rows, to search the ``k`` nearest to a row.
+
+    With ``weights`` of distance, a neighbour counts by the inverse of its distance, and rows at
+    distance zero share the whole vote.
+    """
 
     k = Param(Params._dummy(), "k", "neighbours", TypeConverters.toInt)
     featuresCol = Param(Params._dummy(), "featuresCol", "feature array column", TypeConverters.toString)
@@ -38,23 +42,28 @@ class NearestNeighbours(Estimator):
     mode = Param(Params._dummy(), "mode", "vote (class share) or mean", TypeConverters.toString)
 
     numClasses = Param(Params._dummy(), "numClasses", "classes to vote for", TypeConverters.toInt)
+    weights = Param(Params._dummy(), "weights", "uniform or distance", TypeConverters.toString)
+    metric = Param(Params._dummy(), "metric", "euclidean or manhattan", TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, *, k=5, featuresCol="features_array", labelCol="label", keyCol="app_id", mode="vote", numClasses=2) -> None:
+    def __init__(self, *, k=5, featuresCol="features_array", labelCol="label", keyCol="app_id", mode="vote", numClasses=2, weights="uniform", metric="euclidean") -> None:
         super().__init__()
-        self._setDefault(k=5, featuresCol="features_array", labelCol="label", keyCol="app_id", mode="vote", numClasses=2)
+        self._setDefault(
+            k=5, featuresCol="features_array", labelCol="label", keyCol="app_id", mode="vote", numClasses=2, weights="uniform", metric="euclidean"
+        )
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "NearestNeighboursModel":
         g = self.getOrDefault
         train = df.select(F.col(g(self.keyCol)).alias("_key"), F.col(g(self.featuresCol)).alias("_x"), F.col(g(self.labelCol)).cast("double").alias("_y"))
-        return NearestNeighboursModel(train, g(self.k), g(self.featuresCol), g(self.keyCol), g(self.mode), g(self.numClasses))
+        return NearestNeighboursModel(train, g(self.k), g(self.featuresCol), g(self.keyCol), g(self.mode), g(self.numClasses), g(self.weights), g(self.metric))
 
 
 class NearestNeighboursModel(Model, MLWritable, MLReadable):
-    def __init__(self, train: DataFrame, k: int, features: str, key: str, mode: str, n_classes: int = 2) -> None:
+    def __init__(self, train: DataFrame, k: int, features: str, key: str, mode: str, n_classes: int = 2, weights: str = "uniform", metric: str = "euclidean") -> None:
         super().__init__()
         self.train, self.k, self.features, self.key, self.mode, self.n_classes = train, k, features, key, mode, n_classes
+        self.weights, self.metric = weights, metric
 
     def write(self) -> MLWriter:
         return _ModelWriter(self)
@@ -64,10 +73,13 @@ class NearestNeighboursModel(Model, MLWritable, MLReadable):
         return _ModelReader()
 
     def neighbours(self, df: DataFrame) -> DataFrame:
-        """(query key, training key, label, d2) for the k nearest training rows of each query key."""
+        """(query key, training key, label, d2) for the k nearest training rows of each query key.
+
+        ``_d2`` is the squared Euclidean distance, or the plain Manhattan distance.
+        """
         spark = df.sparkSession
         ship_package(spark)
-        k = self.k
+        k, city = self.k, self.metric == "manhattan"
         # rows with the same key are copies, so each distinct key is searched once
         queries = df.select(F.col(self.key).alias("_qid"), F.col(self.features).alias("_x")).dropDuplicates(["_qid"])
         n_q, n_t = queries.count(), self.train.count()
@@ -89,11 +101,15 @@ class NearestNeighboursModel(Model, MLWritable, MLReadable):
             out_q, out_k, out_y, out_d = [], [], [], []
             for start in range(0, len(q), 256):
                 xs = xq[start : start + 256]
-                approx = (xs * xs).sum(axis=1)[:, None] + tn[None, :] - 2.0 * xs @ xt.T
+                if city:
+                    approx = sum(np.abs(xs[:, j, None] - xt[None, :, j]) for j in range(xs.shape[1]))
+                else:
+                    approx = (xs * xs).sum(axis=1)[:, None] + tn[None, :] - 2.0 * xs @ xt.T
                 cand = np.argpartition(approx, take - 1, axis=1)[:, :take] if take < len(t) else np.tile(np.arange(len(t)), (len(xs), 1))
                 for i in range(len(xs)):
                     idx = cand[i]
-                    exact = ((xt[idx] - xs[i]) ** 2).sum(axis=1)
+                    apart = xt[idx] - xs[i]
+                    exact = np.abs(apart).sum(axis=1) if city else (apart**2).sum(axis=1)
                     order = np.lexsort((keys[idx], exact))[: min(k, len(idx))]
                     sel = idx[order]
                     out_q.extend([q["_qid"].iloc[start + i]] * len(sel))
@@ -115,11 +131,19 @@ class NearestNeighboursModel(Model, MLWritable, MLReadable):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         best = self.neighbours(df)
+        apart = F.col("_d2") if self.metric == "manhattan" else F.sqrt("_d2")
+
+        def mean(value: Column) -> Column:
+            if self.weights == "uniform":
+                return F.avg(value)
+            inverse = F.when(apart > 0, 1 / apart)
+            return F.coalesce(F.avg(F.when(apart == 0, value)), F.sum(value * inverse) / F.sum(inverse))
+
         if self.mode == "mean":
-            agg = best.groupBy("_qid").agg(F.avg("_y").alias("prediction"))
+            agg = best.groupBy("_qid").agg(mean(F.col("_y")).alias("prediction"))
             scored = agg.select("_qid", "prediction")
         else:
-            shares = [F.avg((F.col("_y") == float(c)).cast("double")) for c in range(self.n_classes)]
+            shares = [mean((F.col("_y") == float(c)).cast("double")) for c in range(self.n_classes)]
             agg = best.groupBy("_qid").agg(F.array(*shares).alias("probs"))
             # the largest share wins, ties go to the earlier class
             scored = agg.select("_qid", "probs", (F.array_position("probs", F.array_max("probs")) - 1).cast("double").alias("prediction"))
@@ -135,7 +159,7 @@ class _ModelWriter(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         m = self.model
-        settings = {"k": m.k, "features": m.features, "key": m.key, "mode": m.mode, "n_classes": m.n_classes}
+        settings = {"k": m.k, "features": m.features, "key": m.key, "mode": m.mode, "n_classes": m.n_classes, "weights": m.weights, "metric": m.metric}
         DefaultParamsWriter.saveMetadata(m, path, self.sparkSession, extraMetadata={"settings": settings})
         m.train.write.parquet(f"{path}/rows")
 

@@ -107,7 +107,7 @@ def fit_model(
     """Fit learner ``name`` on ``train``; ``rebalance='auto'`` applies the per-learner policy when
     the smallest class is under ``imbalance_cutoff`` of the rows."""
     spec = catalog.spec(name)
-    settings = {**spec.defaults, **(params or {})}
+    settings = catalog.checked(name, params)
     ctx = catalog.Context(key=key)
     data = train
     action = "none"
