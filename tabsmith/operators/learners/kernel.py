@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -129,20 +129,21 @@ class NystromSVC(Estimator, _KernelParams):
     def _fit(self, df: DataFrame) -> "NystromModel":
         classes = max(2, self.getOrDefault(self.numClasses))
         model, rows, total = self._mapped(df)
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = rows.withColumn("v", array_to_vector("x")).persist(StorageLevel.MEMORY_AND_DISK)
+        beta, platt = [], []
         try:
-            beta = fit_linear(rows, "hinge", 1.0 / (self.getOrDefault(self.C) * total), classes=classes)
-            margins = rows.select("y", outputs("x", beta).alias("m")).persist(StorageLevel.MEMORY_AND_DISK)
-            platt = []
-            for i in range(len(beta)):
-                own = 1 if classes == 2 else i
-                one = margins.select((F.col("y") == own).cast("double").alias("label"), array_to_vector(F.array(F.col("m")[i])).alias("v"))
-                fit = LogisticRegression(featuresCol="v", labelCol="label", regParam=0.0, maxIter=100).fit(one)
-                platt.append([float(fit.coefficients[0]), float(fit.intercept)])
-            margins.unpersist()
+            for own in range(classes) if classes > 2 else [1]:
+                one = rows.withColumn("label", (F.col("y") == own).cast("double"))
+                machine = LinearSVC(
+                    featuresCol="v", labelCol="label", weightCol="w", regParam=1.0 / (self.getOrDefault(self.C) * total), maxIter=100, standardization=False, tol=1e-6
+                ).fit(one)
+                beta.append([*machine.coefficients.toArray().tolist(), float(machine.intercept)])
+                margins = one.select("label", array_to_vector(outputs("x", beta[-1:])).alias("m"))
+                sure = LogisticRegression(featuresCol="m", labelCol="label", regParam=0.0, maxIter=100).fit(margins)
+                platt.append([float(sure.coefficients[0]), float(sure.intercept)])
         finally:
             rows.unpersist()
-        return model._set(coefficients=beta.tolist(), platt=platt)
+        return model._set(coefficients=beta, platt=platt)
 
 
 class NystromSVR(Estimator, _KernelParams):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tabsmith.session import ship_package
 
-ROUNDING = (2.0, 0.5, 0.1, 0.02)  # widths of the rounded kink, the last one is the answer's
+ROUNDING = (2.0, 0.3, 0.05)  # widths of the rounded kink, the last one is the answer's
 STEPS = 0.5 ** np.arange(12)
 
 
@@ -104,7 +104,7 @@ def _newton_target(beta: np.ndarray, slope: np.ndarray, bend: np.ndarray, l1: fl
     return new
 
 
-def fit_linear(rows: DataFrame, kind: str, alpha: float, l1_share: float = 0.0, classes: int = 0, epsilon: float = 0.0, tolerance: float = 1e-5, passes: int = 300) -> np.ndarray:
+def fit_linear(rows: DataFrame, kind: str, alpha: float, l1_share: float = 0.0, classes: int = 0, epsilon: float = 0.0, tolerance: float = 1e-4, passes: int = 300) -> np.ndarray:
     """Coefficients, the intercept last, from ``rows`` of x (array), y and w.
 
     ``classes`` of 2 fits class 1 against class 0, more fit each class against the rest, and 0 fits
@@ -115,7 +115,7 @@ def fit_linear(rows: DataFrame, kind: str, alpha: float, l1_share: float = 0.0,
     try:
         if classes == 2:
             rows = rows.withColumn("y", 2 * F.col("y") - 1)
-        total = rows.withColumn("part", F.spark_partition_id()).agg(F.sum("w"), F.max(F.size("x")), F.max("part")).first()
+        total = rows.withColumn("part", F.spark_partition_id()).agg(F.sum("w"), F.max(F.size("x")), F.max("part"), F.sum(F.col("w") * F.col("y"))).first()
         groups = int((total[2] + 1) ** 0.5)
         fits, d = classes if classes > 2 else 1, total[1] + 1
         l1, l2 = alpha * l1_share, alpha * (1 - l1_share)
@@ -128,6 +128,8 @@ def fit_linear(rows: DataFrame, kind: str, alpha: float, l1_share: float = 0.0,
             return loss / total[0] + penalty(points), slope / total[0], bend / total[0]
 
         beta = np.zeros((fits, d))
+        if classes == 0:
+            beta[:, -1] = total[3] / total[0]  # where all values lie within epsilon, the mean is the answer
         for width in ROUNDING if kind in ("hinge", "epsilon_insensitive") else ROUNDING[-1:]:
             value, slope, bend = measure(beta[:, None])
             for _ in range(passes):

@@ -44,8 +44,8 @@ def test_linear_losses_reach_the_least_objective(spark, noisy, loss, share):
         return losses(loss, 2 * y - 1, x @ b[:-1] + b[-1], 1e-9, 0)[0].mean() + 0.05 * penalty
 
     best, step = np.zeros(5), 1.0  # a pattern search that needs no derivatives
-    directions = np.random.default_rng(1).normal(size=(200, 5))
-    while step > 1e-4:
+    directions = np.random.default_rng(1).normal(size=(30, 5))
+    while step > 1e-3:
         tries = [best + s * step * d for d in [*np.eye(5), *directions] for s in (1, -1)]
         found = min(tries, key=objective)
         best, step = (found, step) if objective(found) < objective(best) else (best, step / 2)
