@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabsmith.sources.typed_tables import write_tables
+
 # Day zero of workbook date serial numbers, as Unix microseconds (1899-12-30 00:00 UTC).
 SERIAL_EPOCH_MICROS = -2209161600 * 1_000_000
 # Text values read as missing in workbook cells.
@@ -55,14 +57,20 @@ def cell_kind(cell_type: Column, number_format: Column) -> Column:
     )
 
 
+def serial_time(days: Column) -> Column:
+    return F.timestamp_micros((F.lit(SERIAL_EPOCH_MICROS) + F.round(days * F.lit(86400.0 * 1e6))).cast("long"))
+
+
+def is_missing(kind: Column, text: Column) -> Column:
+    return (kind == "error") | ((kind == "text") & text.isin(*NA_TEXT))
+
+
 def typed_cells(cells: DataFrame) -> DataFrame:
     """One row per stored data cell (row_num > 1) with its column name, kind and typed value."""
     names = column_names(cells)
     data = cells.filter(F.col("row_num") > 1).join(names, SHEET + ["col_num"])
     kind = cell_kind(F.col("cell_type"), F.col("number_format"))
     value = F.col("value")
-    days = value.try_cast("double")
-    at = F.timestamp_micros((F.lit(SERIAL_EPOCH_MICROS) + F.round(days * F.lit(86400.0 * 1e6))).cast("long"))
     return data.select(
         *SHEET,
         "row_num",
@@ -72,17 +80,16 @@ def typed_cells(cells: DataFrame) -> DataFrame:
         value.alias("text"),
         F.when(kind == "number", value.try_cast("double")).alias("number"),
         F.when(kind == "boolean", value == "1").alias("flag"),
-        F.when(kind == "date", at).alias("at"),
+        F.when(kind == "date", serial_time(value.try_cast("double"))).alias("at"),
     )
 
 
 def column_report(cells: DataFrame) -> DataFrame:
-    """(book_path, sheet_index, col_num, col_name, col_type, n_rows, n_null) per column holding any
+    """(book_path, sheet_index, col_num, col_name, col_type, n_rows, n_null, n_beyond_long) per column holding any
     cell of a non-empty sheet. Missing, error and NA-text cells are null; the type follows all
     non-null data values."""
     typed = typed_cells(cells)
-    missing = (F.col("kind") == "error") | ((F.col("kind") == "text") & F.col("text").isin(*NA_TEXT))
-    present = typed.filter(~missing)
+    present = typed.filter(~is_missing(F.col("kind"), F.col("text")))
     number = F.col("kind") == "number"
     stats = present.groupBy(*SHEET, "col_num").agg(
         F.count(F.lit(1)).alias("nn"),
@@ -90,10 +97,11 @@ def column_report(cells: DataFrame) -> DataFrame:
         F.count_if(~number).alias("not_num"),
         F.count_if(F.col("kind") != "boolean").alias("not_bool"),
         F.count_if(F.col("kind") != "date").alias("not_date"),
+        F.count_if(number & F.col("number").try_cast("long").isNull()).alias("n_beyond_long"),
     )
     depth = cells.groupBy(*SHEET).agg((F.max("row_num") - 1).alias("n_rows"))
     names = column_names(cells)
-    out = names.join(depth, SHEET).join(stats, SHEET + ["col_num"], "left").fillna(0, subset=["nn", "not_int", "not_num", "not_bool", "not_date"])
+    out = names.join(depth, SHEET).join(stats, SHEET + ["col_num"], "left").fillna(0, subset=["nn", "not_int", "not_num", "not_bool", "not_date", "n_beyond_long"])
     kind = (
         F.when(F.col("nn") == 0, F.lit("double"))
         .when(F.col("not_int") == 0, F.lit("bigint"))
@@ -109,24 +117,33 @@ def column_report(cells: DataFrame) -> DataFrame:
         kind.alias("col_type"),
         F.col("n_rows").cast("long").alias("n_rows"),
         (F.col("n_rows") - F.col("nn")).cast("long").alias("n_null"),
+        F.when(kind == "bigint", F.col("n_beyond_long")).otherwise(0).alias("n_beyond_long"),
     )
 
 
-def typed_values(typed: DataFrame, report: DataFrame) -> DataFrame:
-    """Each data cell as the value of its column's type (long form, one row per cell)."""
-    t = report.select(*SHEET, "col_num", "col_type")
-    j = typed.join(t, SHEET + ["col_num"])
-    missing = (F.col("kind") == "error") | ((F.col("kind") == "text") & F.col("text").isin(*NA_TEXT))
-    keep = ~missing
-    return j.select(
-        *SHEET,
-        "row_num",
-        "col_num",
-        "col_name",
-        "col_type",
-        F.when(keep, F.col("text")).alias("text"),
-        F.when(keep & (F.col("col_type") == "bigint"), F.col("number").cast("long")).alias("long_value"),
-        F.when(keep & (F.col("col_type") == "double"), F.col("number")).alias("double_value"),
-        F.when(keep & (F.col("col_type") == "boolean"), F.col("flag")).alias("bool_value"),
-        F.when(keep & (F.col("col_type") == "timestamp"), F.col("at")).alias("time_value"),
-    )
+def write_typed_tables(cells: DataFrame, report: DataFrame, out: str) -> None:
+    """Write each non-empty sheet as a table with the columns of ``column_report``; blank rows are kept.
+
+    Integer columns with numbers beyond 64 bits are stored as doubles.
+    """
+    stored_type = F.when(F.col("n_beyond_long") > 0, "double").otherwise(F.col("col_type"))
+    columns = report.select(table_id(), F.col("col_num").alias("place"), F.col("col_name").alias("name"), stored_type.alias("type"))
+    present = ~is_missing(cell_kind(F.col("cell_type"), F.col("number_format")), F.col("value"))
+    stored = cells.where("row_num > 1").where(present).select(*SHEET, "row_num", F.struct("col_num", "value").alias("cell"))
+    last = cells.groupBy(*SHEET).agg(F.max("row_num").alias("last")).where("last > 1")
+    every = last.select(*SHEET, F.explode(F.sequence(F.lit(2), "last")).alias("row_num"), F.lit(None).cast(stored.schema["cell"].dataType).alias("cell"))
+    rows = stored.unionByName(every).groupBy(*SHEET, "row_num").agg(F.map_from_entries(F.collect_set("cell")).alias("cells"))
+
+    def value(place: int, kind: str) -> Column:
+        text = F.try_element_at("cells", F.lit(place))
+        if kind == "timestamp":
+            return serial_time(text.try_cast("double"))
+        if kind == "bigint":
+            return F.coalesce(text.try_cast("long"), text.try_cast("double").try_cast("long"))
+        return text == "1" if kind == "boolean" else text.try_cast(kind)
+
+    write_tables(rows.select(table_id(), "cells"), columns, value, out)
+
+
+def table_id() -> Column:
+    return F.md5(F.concat_ws("#", *SHEET)).alias("table_id")
