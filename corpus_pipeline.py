@@ -19,6 +19,16 @@ from tabsmith.llm.tokens import numbered_copies, read_tokens, write_tokens
 from tabsmith.sources.tables import read_table
 
 
+def _packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that a stage uses, and all others as one, so that no column of an operator replaces them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(*(others or [F.lit(True)])).alias("_others"))
+
+
+def _unpacked(found: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    return found.select(*[F.col(c) if c in used else F.col("_others")[c].alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter to tell a language by, and fill in missing languages.
 
@@ -27,8 +37,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     profiles = learn_profiles(docs, key=F.col("doc_id"))
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_language(docs, profiles)
-    return found.where(F.col("lang_pred") != UNDETERMINED).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = identify_language(_packed(docs, "text", "lang"), profiles)
+    known = found.where(F.col("lang_pred") != UNDETERMINED).withColumn("lang", F.coalesce("lang", "lang_pred"))
+    return _unpacked(known, docs, "text", "lang")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,21 +47,22 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
     Different texts may share an id, so documents are told apart by id and text.
     """
-    named = docs.where("doc_id is not null").withColumn("_key", F.xxhash64("doc_id", "text"))
+    named = _packed(docs.where("doc_id is not null"), "doc_id", "text").withColumn("_key", F.xxhash64("doc_id", "text"))
     groups = near_duplicates(named, id_column="_key", shingle_words=SHINGLE_WORDS, max_bits=MAX_BITS)
     first = groups.join(named.select("_key", "doc_id").dropDuplicates(["_key"]), "_key").groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key")
-    return named.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns).union(docs.where("doc_id is null"))
+    kept = named.join(first, "_key", "left_semi").dropDuplicates(["_key"])
+    return _unpacked(kept, docs, "doc_id", "text").union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that quote a benchmark item for ten words or more."""
-    found = find_contamination(docs, read_table(spark, folder, "benchmark"), window_words=10)
-    return found.where("n_hit = 0").select(docs.columns)
+    found = find_contamination(_packed(docs, "text"), read_table(spark, folder, "benchmark"), window_words=10)
+    return _unpacked(found.where("n_hit = 0"), docs, "text")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or drop documents until each source has its share; a text used in part is cut."""
-    return mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Repeat or drop whole documents until each source has its share, in the order of the mix."""
+    return mixed_documents(docs)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

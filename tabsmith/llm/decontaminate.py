@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from tabsmith.llm.common import in_tasks, stored, text_bytes
 
@@ -118,8 +119,19 @@ def _candidates(words: np.ndarray, queries: Queries) -> np.ndarray:
     return np.where((np.cumsum(change)[:-1] > 0) | np.isin(words, alone), words, 0)
 
 
-def search_shard(docs: list[list[bytes]], queries: Queries) -> tuple[np.ndarray, list[list[int]]]:
-    """Which words lie in found windows (with one more place after each document), and the items found in each document."""
+def _longest(place: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join found windows that follow each other in both texts: the first window of each longest match, and its words."""
+    offset = place - start
+    order = np.lexsort((place, offset))
+    place, offset = place[order], offset[order]
+    first = np.flatnonzero(np.concatenate(([True], (np.diff(place) != 1) | (np.diff(offset) != 0))))
+    last = np.append(first[1:], len(place)) - 1
+    return order[first], place[last] + length[order[last]] - place[first]
+
+
+def search_shard(docs: list[list[bytes]], queries: Queries) -> tuple[np.ndarray, list[list[tuple[int, int, int]]]]:
+    """Which words lie in found windows (with one more place after each document), and each document's
+    longest matches as first word, number of words and item."""
     counts = np.array([len(d) for d in docs], np.int64)
     base = np.concatenate(([0], np.cumsum(counts + 1)))
     number = queries.vocabulary.get
@@ -134,15 +146,18 @@ def search_shard(docs: list[list[bytes]], queries: Queries) -> tuple[np.ndarray,
     found = hi - lo
     nth = np.arange(found.sum()) - np.repeat(np.cumsum(found) - found, found)
     place = shown[suffixes[np.repeat(lo, found) + nth]] if found.any() else np.zeros(0, np.int64)
-    length, item = np.repeat(queries.lengths, found), np.repeat(queries.item_of, found)
+    window = np.repeat(np.arange(len(found)), found)
+    length = queries.lengths[window]
     change = np.zeros(len(words) + 1, np.int64)
     np.add.at(change, place, 1)
     np.add.at(change, place + length, -1)
-    items: list[list[int]] = [[] for _ in docs]
-    n = len(queries.items) or 1
-    for code in np.unique((np.searchsorted(base, place, "right") - 1) * n + item).tolist():
-        items[code // n].append(code % n)
-    return np.cumsum(change)[:-1] > 0, items
+    spans: list[list[tuple[int, int, int]]] = [[] for _ in docs]
+    if len(place):
+        at, size = _longest(place, queries.starts[window], length)
+        doc = np.searchsorted(base, place[at], "right") - 1
+        for d, *span in zip(doc.tolist(), (place[at] - base[doc]).tolist(), size.tolist(), queries.item_of[window[at]].tolist()):
+            spans[d].append(tuple(span))
+    return np.cumsum(change)[:-1] > 0, spans
 
 
 def _blocks(benchmark: DataFrame, item_column: str, text_column: str) -> Iterator[tuple[list, list[bytes]]]:
@@ -163,9 +178,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_column: str =
     """Mark the documents that quote benchmark items word for word.
 
     A window is ``window_words`` consecutive words of an item; a shorter item is one window. Adds
-    ``n_words``, ``n_hit`` (words inside any found window) and ``items`` (ids of the items found,
-    distinct, as strings in sorted order) to every row; columns of these names are replaced, all
-    others and repeated rows are kept. A null or wordless text has no words and no hits; items
+    ``n_words``, ``n_hit`` (words inside any found window), ``items`` (ids of the items found,
+    distinct, as strings in sorted order) and ``spans`` (each longest verbatim match of a window or more:
+    its first word, counted from 0, its number of words and the item) to every row; columns of these
+    names are replaced, all others and repeated rows are kept. A null or wordless text has no words and no hits; items
     without words are never found, and an empty benchmark finds nothing. Null item ids are named
     ``null``.
 
@@ -182,7 +198,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_column: str =
     return marked.drop("_covered")
 
 
-_FOUND = ["n_words", "n_hit", "items"]
+_FOUND = ["n_words", "n_hit", "items", "spans"]
+_SPANS = ArrayType(StructType().add("start", "long").add("length", "long").add("item", "string"))
 
 
 def _mark(docs: DataFrame, names: list[str], text_column: str, queries: Queries) -> DataFrame:
@@ -204,18 +221,20 @@ def _mark(docs: DataFrame, names: list[str], text_column: str, queries: Queries)
 
     def found_in(rows: pa.RecordBatch, shard: list[list[bytes]]) -> pa.RecordBatch:
         queries = shared.value
-        flags, numbers = search_shard(shard, queries)
-        items = [{"null" if queries.items[k] is None else str(queries.items[k]) for k in own} for own in numbers]
+        flags, matches = search_shard(shard, queries)
+        ids = ["null" if i is None else str(i) for i in queries.items]
+        spans = [[{"start": start, "length": length, "item": ids[k]} for start, length, k in own] for own in matches]
         covered = np.split(flags, np.cumsum([len(w) + 1 for w in shard])[:-1])
         if again:
-            items = [a | set(b) for a, b in zip(items, rows.column("items").to_pylist())]
+            spans = [a + b for a, b in zip(spans, rows.column("spans").to_pylist())]
             covered = [a | np.unpackbits(np.frombuffer(b, np.uint8), count=len(a)).view(bool) for a, b in zip(covered, rows.column("_covered").to_pylist())]
         more = {
             "n_words": pa.array([len(w) for w in shard], pa.int64()),
             "n_hit": pa.array([int(c.sum()) for c in covered], pa.int64()),
-            "items": pa.array([sorted(i) for i in items], pa.list_(pa.string())),
+            "items": pa.array([sorted({span["item"] for span in own}) for own in spans], pa.list_(pa.string())),
+            "spans": pa.array([sorted(own, key=lambda span: (span["start"], -span["length"], span["item"])) for own in spans], to_arrow_type(_SPANS)),
             "_covered": pa.array([np.packbits(c).tobytes() for c in covered], pa.binary()),
         }
         return pa.RecordBatch.from_arrays([*(rows.column(c) for c in names), *more.values()], [*names, *more])
 
-    return in_tasks(docs, work, schema.add("n_words", "long").add("n_hit", "long").add("items", ArrayType(StringType())).add("_covered", "binary"))
+    return in_tasks(docs, work, schema.add("n_words", "long").add("n_hit", "long").add("items", ArrayType(StringType())).add("spans", _SPANS).add("_covered", "binary"))

@@ -110,25 +110,24 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
 
 def taken_words(docs: DataFrame, **options) -> DataFrame:
-    """Every row's id, ``size``, ``source_size``, ``target`` and ``taken``, the words of it in the mix, repeats counted."""
+    """Every row's id, ``size``, ``source_size``, ``target``, ``taken``, the words of it in the mix, repeats
+    counted, and ``first_slot``, where the schedule places it first (null: nowhere)."""
     sizes, pieces = mix_sources(docs, **options)
-    taken = pieces.groupBy("row_key", "copy").agg(F.sum("words").alias("taken"))
-    return sizes.join(taken, ["row_key", "copy"], "left").select("id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    taken = pieces.groupBy("row_key", "copy").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
+    return sizes.join(taken, ["row_key", "copy"], "left").select("id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot")
 
 
 def mixed_documents(docs: DataFrame, text_column: str = "text", id_column: str = "doc_id", source_column: str = "source", seed: int = 11, **options) -> DataFrame:
-    """The mix as rows of ``docs``: a text comes once for each time that it is used.
+    """The mix as rows of ``docs`` in the order of the schedule: a text comes once for each time that it is used.
 
-    A text of which the mix needs only a part the last time is cut to the words in use, joined by
-    single spaces. Rows that are not used are left out. All columns are kept.
+    Texts stay whole. One of which the mix needs only a part the last time is taken if that part is half
+    of it or more, which leaves its source nearest to the target. Rows that are not used are left out. All
+    columns are kept, whatever their names.
     """
     _, pieces = mix_sources(docs, id_column=id_column, text_column=text_column, source_column=source_column, seed=seed, **options)
-    uses = pieces.groupBy("row_key", "copy", "epoch").agg(F.sum("words").alias("_used"))
-    names = docs.columns
-    keyed = docs.withColumn("_key", F.xxhash64(F.lit(seed), id_column, source_column, text_column))
-    keyed = keyed.withColumn("_copy", F.row_number().over(Window.partitionBy("_key").orderBy(id_column)) - 1)
-    own = F.regexp_extract_all(text_column, F.lit(f"({WORD})"))
-    joined = keyed.join(uses, (keyed["_key"] == uses["row_key"]) & (keyed["_copy"] == uses["copy"]))
-    whole = F.regexp_count(text_column, F.lit(WORD)) <= F.col("_used")
-    text = F.when(whole, F.col(text_column)).otherwise(F.concat_ws(" ", F.slice(own, 1, F.col("_used").cast("int"))))
-    return joined.withColumn(text_column, text).select(*[F.col(f"`{c}`") for c in names])
+    uses = pieces.groupBy("row_key", "copy", "epoch").agg(F.sum("words").alias("used"), F.min("slot").alias("slot"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    keyed = docs.select(row, F.xxhash64(F.lit(seed), id_column, source_column, text_column).alias("row_key"))
+    keyed = keyed.withColumn("copy", F.row_number().over(Window.partitionBy("row_key").orderBy(F.col("row")[id_column])) - 1)
+    taken = keyed.join(uses, ["row_key", "copy"]).where(F.regexp_count(F.col("row")[text_column], F.lit(WORD)) <= 2 * F.col("used"))
+    return taken.orderBy("slot", "row_key", "copy").select("row.*")

@@ -151,7 +151,8 @@ def read_warc(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     (lower-case hex) of the full payload, and ``payload``, null for revisits. No archives, no rows.
     """
     splits = archives.where("size > 0").select("file", "size", F.explode(F.expr(f"sequence(0L, size - 1, {split_bytes}L)")).alias("start"))
-    splits = splits.select("file", "start", F.least(F.col("start") + split_bytes, "size").alias("end")).repartition("file", "start")
+    # The rows are tiny, so without a number Spark would merge them all into one task.
+    splits = splits.select("file", "start", F.least(F.col("start") + split_bytes, "size").alias("end")).repartition(splits.count() or 1, "file", "start")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -107,6 +107,24 @@ def test_repeats_match_brute_force(docs, rows, empty):
     assert substrings.remove_repeats(empty).count() == 0
 
 
+def _longest_matches(text: list[bytes], item: list[bytes], least: int) -> set[tuple[int, int]]:
+    """First word and length of every stretch of ``text`` that is in ``item`` and can't be made longer there."""
+    places: dict[bytes, list[int]] = {}
+    for j, word in enumerate(item):
+        places.setdefault(word, []).append(j)
+    found = set()
+    for i, word in enumerate(text):
+        for j in places.get(word, []):
+            if i and j and text[i - 1] == item[j - 1]:
+                continue
+            n = 0
+            while i + n < len(text) and j + n < len(item) and text[i + n] == item[j + n]:
+                n += 1
+            if n >= least:
+                found.add((i, n))
+    return found
+
+
 def test_contamination_matches_brute_force_in_one_block_and_in_many(spark, docs, rows, empty, monkeypatch):
     words = decontaminate.words_of
     inside = rows[20][1].split()
@@ -125,12 +143,14 @@ def test_contamination_matches_brute_force_in_one_block_and_in_many(spark, docs,
                 if items_found := windows.get(tuple(own[a : a + n])):
                     hit |= set(range(a, a + n))
                     found |= items_found
-        want[i] = (len(own), len(hit), sorted(found))
+        spans = {(a, n, str(k)) for k, t in items if (w := words((t or "").encode())) for a, n in _longest_matches(own, w, min(10, len(w)))}
+        want[i] = (len(own), len(hit), sorted(found), sorted(spans))
+    assert max(n for *_, spans in want.values() for _, n, _ in spans) > 12
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     for size in (1 << 20, 50):
         monkeypatch.setattr(decontaminate, "BLOCK_BYTES", size)
         got = decontaminate.find_contamination(docs, benchmark)
-        assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in got.collect()} == want
+        assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"], sorted(map(tuple, r["spans"]))) for r in got.collect()} == want
     assert decontaminate.find_contamination(empty, benchmark).count() == 0
     assert decontaminate.find_contamination(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
@@ -148,9 +168,26 @@ def test_mix_reaches_every_target(docs, rows, empty):
         have[2] += r["size"]
     assert all(abs(t - want) < 1 for t, want, _ in taken.values())
     assert abs(sum(want for _, want, _ in taken.values()) - sum(n for *_, n in taken.values())) < 1e-6
-    mixed = mixing.mixed_documents(docs, block_words=16).groupBy("source").agg(F.sum(F.regexp_count("text", F.lit(mixing.WORD)))).collect()
-    assert dict(mixed) == {s: t for s, (t, *_) in taken.items() if t}
-    assert mixing.taken_words(empty).count() == 0
+    mixed = mixing.mixed_documents(docs, block_words=16).select("doc_id", "text", "source", F.regexp_count("text", F.lit(mixing.WORD)).alias("n")).collect()
+    texts = {i: t for i, t, *_ in rows}
+    assert all(r["text"] == texts[r["doc_id"]] for r in mixed)
+    for s, (t, *_) in taken.items():
+        sizes = [r["n"] for r in mixed if r["source"] == s]
+        assert abs(sum(sizes) - t) <= max(r["size"] for r in got if source[r["id"]] == s) / 2
+    assert mixing.taken_words(empty).count() == 0 == mixing.mixed_documents(empty).count()
+
+
+def test_every_stretch_of_the_mix_has_its_share_of_each_source(spark):
+    # columns named like those that the mix works with
+    rows = [(i, f"w{i} " * 20, "abc"[i % 3], i, i, i) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copy long, epoch long, row_key long")
+    mixed = mixing.mixed_documents(docs, block_words=20)
+    assert mixed.columns == docs.columns
+    got = [(r["source"], r["copy"] == r["epoch"] == r["row_key"] == r["doc_id"]) for r in mixed.collect()]
+    assert all(same for _, same in got) and len(got) == 600
+    for upto in (40, 150, 300, 450, 600):
+        for source, weight in zip("abc", (5, 2, 1)):
+            assert abs(sum(s == source for s, _ in got[:upto]) - upto * weight / 8) <= 4
 
 
 def test_targets_stop_at_three_times_the_source():
@@ -194,6 +231,8 @@ def test_archives_round_trip_from_any_split(spark):
             assert got[i]["payload"] == (None if i == 1 else payload)
             assert (got[i]["record_type"], got[i]["refers_to"]) == (("revisit", 2) if i == 1 else ("response", None))
     assert warc.read_warc(archives.limit(0)).count() == 0
+    used = warc.read_warc(archives, 97).select(F.spark_partition_id().alias("p")).distinct().count()
+    assert used > 1  # the splits are shared out, small as their list is
 
 
 def test_top_k_matches_brute_force(spark):
@@ -240,6 +279,25 @@ def test_documents_stay_when_no_language_is_known(spark):
     assert sorted(map(tuple, corpus_pipeline.keep_known_languages(spark, docs, "").collect())) == [(1, "plain words", None), (2, "12 é", None)]
 
 
+def test_pipeline_stages_keep_columns_named_like_results(spark, tmp_path, rows):
+    names = ["lang_pred", "score", "_key", "n_words", "n_hit", "items", "spans", "copy", "epoch", "row_key", "_others"]
+    table = [(i, t, None, s, len(t or ""), *[f"{name} {i}" for name in names]) for i, t, s, *_ in rows]
+    docs = spark.createDataFrame(table, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} string" for n in names))
+    passage = " ".join(rows[20][1].split()[:15])
+    spark.createDataFrame([("q", passage)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    original = {r["doc_id"]: r for r in docs.collect()}
+    for lang in (None, "xx"):
+        kept = docs.withColumn("lang", F.lit(lang).cast("string"))
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            kept = corpus_pipeline.stored(stage(spark, kept, str(tmp_path)), name.replace(" ", "-"))
+            assert kept.columns == docs.columns
+            got = kept.collect()
+            assert got and all(r[c] == original[r["doc_id"]][c] for r in got for c in docs.columns if c != "lang")
+        assert 60 not in {r["doc_id"] for r in got}
+    tokens = corpus_pipeline.write_token_files(spark, kept, str(tmp_path))
+    assert tokens.count() == len(got)
+
+
 def test_texts_that_share_an_id_are_all_kept_and_read_back(spark, tmp_path):
     texts = ["a first text about pumps and pipes", "quite another one on birds in spring", "a third that nobody else wrote"]
     rows = [(7, texts[0]), (7, texts[1]), (7, texts[1]), (8, texts[1]), (9, texts[2]), (None, texts[2])]
