@@ -14,6 +14,8 @@ from tabsmith.llm.common import in_tasks, stored
 BLOCK = 4096
 #: Leading dimensions, after rotation, whose partial sums are worked out first.
 HEAD = 16
+#: Most bytes of queries that a task holds while the blocks pass by.
+QUERY_BYTES = 32 << 20
 
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str, scale: float) -> DataFrame:
@@ -51,7 +53,7 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 
 def _blocks(rows: DataFrame, width: int, size: int) -> DataFrame:
-    """Rows packed into blocks of ``size`` at most, numbered by descending length."""
+    """Rows of similar length packed into blocks of ``size`` at most, with the greatest length in each."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,9 +65,7 @@ def _blocks(rows: DataFrame, width: int, size: int) -> DataFrame:
                 )
 
     ordered = rows.repartitionByRange(F.desc("length"), "id").sortWithinPartitions(F.desc("length"), "id").select("id", "v", "length")
-    packed = stored(in_tasks(ordered, pack, "longest double, ids binary, vectors binary"), "blocks")
-    number = packed.select("longest", F.xxhash64("ids").alias("h")).withColumn("block", F.row_number().over(Window.orderBy(F.desc("longest"), "h")) - 1)
-    return stored(packed.withColumn("h", F.xxhash64("ids")).join(number, ["longest", "h"]).select(F.col("block").cast("long").alias("block"), "longest", "ids", "vectors"), "blocks")
+    return stored(in_tasks(ordered, pack, "longest double, ids binary, vectors binary"), "blocks")
 
 
 class _Side:
@@ -103,6 +103,31 @@ def best_matches(queries: _Side, others: _Side, least: np.ndarray, k: int) -> tu
     return tuple(np.concatenate([np.zeros(0, np.int64), *x]) for x in (at, ids, found))
 
 
+class _Best:
+    """The best matches so far of one block of queries, and the score that each query's next match must reach."""
+
+    def __init__(self, queries: _Side, least: np.ndarray, k: int):
+        self.queries, self.least, self.k = queries, least.copy(), k
+        self.ids = np.full((len(least), k), np.iinfo(np.int64).max)
+        self.scores = np.full((len(least), k), -np.inf)
+
+    def meet(self, others: _Side) -> None:
+        at, ids, scores = best_matches(self.queries, others, self.least, self.k)
+        asked, first, count = np.unique(at.astype(np.int64), return_index=True, return_counts=True)
+        place = np.repeat(np.arange(len(asked)), count), np.arange(len(at)) - np.repeat(first, count)
+        both_ids = np.hstack((self.ids[asked], np.full((len(asked), self.k), np.iinfo(np.int64).max)))
+        both_scores = np.hstack((self.scores[asked], np.full((len(asked), self.k), -np.inf)))
+        both_ids[:, self.k :][place], both_scores[:, self.k :][place] = ids, scores
+        order = np.lexsort((both_ids, -both_scores), axis=1)[:, : self.k]
+        self.ids[asked], self.scores[asked] = np.take_along_axis(both_ids, order, 1), np.take_along_axis(both_scores, order, 1)
+        self.least = np.maximum(self.least, self.scores[:, -1])
+
+    def rows(self) -> pa.RecordBatch:
+        query, place = np.nonzero(self.scores > -np.inf)
+        found = self.ids[query, place], self.scores[query, place].astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(self.queries.ids[query]), *map(pa.array, found)], ["query_id", "other", "score"])
+
+
 def top_k(vectors: DataFrame, is_query: Callable[[Column], Column], k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding", scale: float = 64.0, block: int = BLOCK) -> DataFrame:
     """For every query its ``k`` highest inner products with all other vectors, exactly.
 
@@ -115,19 +140,20 @@ def top_k(vectors: DataFrame, is_query: Callable[[Column], Column], k: int = 20,
 
     Vectors are packed into blocks by descending length. The longest block gives each query a
     score to beat. A block of queries then meets only the blocks that are long enough to hold a
-    better one.
+    better one. Each task takes its blocks one by one past a bounded share of the queries and returns
+    the best matches among them, so neither blocks nor queries are ever gathered in one place.
     """
     rows = stored(_usable(vectors, id_column, vector_column, scale), "vectors")
     width = rows.agg(F.max(F.size("v"))).first()[0] or 1
     rotation = _rotation(rows, width)
     blocks = _blocks(rows, width, block)
     queries = _blocks(rows.where(is_query(F.col("id"))), width, block // 2)
-    lengths = np.array([r["longest"] for r in blocks.select("longest").orderBy("block").collect()])
-    longest = [(r["ids"], r["vectors"]) for r in blocks.where("block = 0").collect()]
+    n_blocks, greatest = blocks.agg(F.count("*"), F.max("longest")).first()
+    longest = blocks.where(F.col("longest") == greatest).select("ids", "vectors").first()
 
     def aim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first = _Side(*longest[0], rotation)
+            first = _Side(*longest, rotation)
             for ids, packed in zip(*(batch.column(c).to_pylist() for c in ("ids", "vectors"))):
                 own = _Side(ids, packed, rotation)
                 least = np.full(len(own.ids), -np.inf)
@@ -138,17 +164,27 @@ def top_k(vectors: DataFrame, is_query: Callable[[Column], Column], k: int = 20,
                 least[full] = lowest[full]
                 size = np.sqrt((own.vectors**2).sum(1))
                 need = np.where(least > 0, least / np.maximum(size, 1e-300), 0.0).min() * (1 - 1e-9)
-                yield pa.RecordBatch.from_pydict({"asked": [ids], "questions": [packed], "least": [least.tobytes()], "meets": pa.array([int((lengths >= need).sum())], pa.int64())})
+                yield pa.RecordBatch.from_pydict({"asked": [ids], "questions": [packed], "least": [least.tobytes()], "need": [float(need)]})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[bytes, _Best] = {}
+        held, others = None, None
         for batch in batches:
-            for asked, questions, least, ids, packed in zip(*(batch.column(c).to_pylist() for c in ("asked", "questions", "least", "ids", "vectors"))):
-                own = _Side(asked, questions, rotation)
-                at, found, scores = best_matches(own, _Side(ids, packed, rotation), np.frombuffer(least), k)
-                yield pa.RecordBatch.from_arrays([pa.array(own.ids[at.astype(np.int64)]), pa.array(found.astype(np.int64)), pa.array(scores.astype(np.int64))], ["query_id", "other", "score"])
-
-    aimed = in_tasks(queries.select("ids", "vectors"), aim, "asked binary, questions binary, least binary, meets long")
-    pairs = stored(aimed, "queries").where("meets > 0").withColumn("block", F.explode(F.expr("sequence(0L, meets - 1)"))).join(blocks, "block")
+            for asked, questions, least, ids, packed in zip(*(batch.column(c) for c in ("asked", "questions", "least", "ids", "vectors"))):
+                asked, ids = asked.as_py(), ids.as_py()
+                if ids != held:
+                    held, others = ids, _Side(ids, packed.as_py(), rotation)
+                if asked not in best:
+                    best[asked] = _Best(_Side(asked, questions.as_py(), rotation), np.frombuffer(least.as_py()), k)
+                best[asked].meet(others)
+        for found in best.values():
+            yield found.rows()
+
+    aimed = stored(in_tasks(queries.select("ids", "vectors"), aim, "asked binary, questions binary, least binary, need double"), "queries")
+    shares = -(-aimed.count() * (block // 2) * width * 8 // QUERY_BYTES)
+    dealt = blocks.repartition(max(1, min(n_blocks, vectors.sparkSession.sparkContext.defaultParallelism)))
+    # Packed blocks are far larger in memory than their files suggest to Spark, which would broadcast them.
+    pairs = dealt.hint("shuffle_replicate_nl").join(aimed.repartition(max(1, shares)), F.col("longest") >= F.col("need"))
     found = in_tasks(pairs.select("asked", "questions", "least", "ids", "vectors"), search, "query_id long, other long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "other")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

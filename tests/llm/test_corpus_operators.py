@@ -247,6 +247,13 @@ def test_top_k_matches_brute_force(spark):
     assert nearest.top_k(spark.createDataFrame([], "vec_id long, embedding array<double>"), lambda i: i % 20 == 0).count() == 0
 
 
+def test_top_k_broadcasts_no_vectors(spark):
+    vectors = spark.range(200).select(F.col("id").alias("vec_id"), F.array(F.sin("id"), F.cos("id")).alias("embedding"))
+    found = nearest.top_k(vectors, lambda i: i % 20 == 0, k=3, block=16)
+    assert len(found.collect()) == 30
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_quotations_build_conversations(spark):
     # A made-up mail thread.
     mails = [(1, "Lunch today?\nAt noon."), (2, "> Lunch  today?\n> at NOON.\nYes!"), (3, "> > Lunch today?\n> > At noon.\n> Yes!\nGood."), (4, "> At noon.\nToo early."), (5, None), (6, "> never said\nHm."), (7, "Yes!"), (8, "> Yes!\nWhat?")]
