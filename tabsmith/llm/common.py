@@ -11,7 +11,7 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsmith.session import scratch_path, ship_package
+from tabsmith.session import scratch_path, shared_folder, ship_package
 
 #: Words are separated by the ASCII white-space characters, as Python's ``bytes.split()`` does.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -71,13 +71,6 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str], least_rows:
         yield joined()
 
 
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """The full address (with its scheme) of a new folder in shared storage, for files that tasks write."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(scratch_path(spark, name))
-    store = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return str(store.makeQualified(path).toString())
-
-
 def file_system(address: str) -> tuple[pafs.FileSystem, str]:
     """The Arrow file system of an address such as ``file:/...``, ``hdfs://...`` or ``s3://...``, and the path in it."""
     if address.startswith("file:"):

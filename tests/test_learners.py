@@ -3,6 +3,10 @@ and a quality floor on the loan applications."""
 
 from __future__ import annotations
 
+import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -160,3 +164,31 @@ def test_booster_grows_the_same_trees_in_one_task_and_in_two(spark, monkeypatch)
     for (one,), (two,) in zip(*fitted):
         assert one["feature"] == two["feature"]
         assert np.allclose(one["threshold"], two["threshold"]) and np.allclose(one["value"], two["value"])
+
+
+def test_booster_tasks_exchange_sums_without_waiting_a_second(tmp_path):
+    from tabsmith.operators.learners.booster import _gather_sums
+
+    meeting, told = threading.Barrier(2), {}
+
+    class Task:  # stands in for one of two tasks that run at once
+        def __init__(self, number):
+            self.number = number
+
+        def getTaskInfos(self):
+            return [0, 1]
+
+        def allGather(self, message):
+            told[self.number] = message
+            meeting.wait()
+            return [told[0], told[1]]
+
+    def run(number):
+        gather = _gather_sums(Task(number), f"file:{tmp_path}/sums")
+        return [gather(np.array([[i, number + 1.0]])).tolist() for i in range(100)]
+
+    start = time.monotonic()
+    with ThreadPoolExecutor(2) as tasks:
+        assert list(tasks.map(run, [0, 1])) == [[[[2.0 * i, 3.0]] for i in range(100)]] * 2
+    assert time.monotonic() - start < 50
+    assert len(list((tmp_path / "sums").iterdir())) == 2  # each task removed its files that all had read
