@@ -81,6 +81,13 @@ def test_undersample_keeps_minority_whole(spark, sf001):
     assert set(counts.values()) == {minority}
 
 
+def test_distinct_values_are_counted_without_copying_rows_for_each_column(spark):
+    df = spark.range(40).select("id", (F.col("id") % 3).alias("k"), F.when(F.col("id") > 0, "a").alias("t"))
+    counts = prepare._distinct_values(df, df.columns)
+    assert sorted(map(tuple, counts.collect())) == [(0, 40, 40, 0, 39), (1, 40, 3, 0, 2), (2, 40, 1, None, None)]
+    assert "Expand" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_detect_problem_type_rules(spark):
     # made-up columns covering each rule
     n = 20
