@@ -68,6 +68,21 @@ def test_nearest_neighbours_match_brute_force(spark):
         assert got[i] == pytest.approx(y[:300][idx].mean())
 
 
+def test_nearest_neighbours_are_found_across_blocks(spark, monkeypatch):
+    from tabsmith.operators.learners import neighbours
+
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 30)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # would put all blocks of a small table into one partition
+    spark.conf.set(merging, "false")
+    x = np.round(np.random.default_rng(3).normal(size=(400, 3)), 1)
+    train, query = _frame(spark, x[:300], x[:300, 0], np.arange(300)), _frame(spark, x[300:], x[300:, 0], np.arange(300, 400))
+    got: dict = {}
+    for r in NearestNeighbours(k=5, mode="mean").fit(train).neighbours(query).orderBy("_qid", "_d2", "_key").collect():
+        got.setdefault(r["_qid"], []).append(r["_key"])
+    spark.conf.unset(merging)
+    assert got == {i: np.lexsort((np.arange(300), ((x[:300] - x[i]) ** 2).sum(axis=1)))[:5].tolist() for i in range(300, 400)}
+
+
 def test_booster_first_tree_is_the_best_split(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(500, 2))
