@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tabsmith.operators import modeling, tuning
 from tabsmith.operators.importance import permutation_importance
-from tabsmith.operators.learners.forest import RandomForest, grow_tree
+from tabsmith.operators.learners.booster import bin_edges
+from tabsmith.operators.learners.forest import RandomForest, RandomForestModel, grow_tree
 from tabsmith.plans import comparison
 
 
@@ -44,6 +47,24 @@ def test_forest_learns_and_its_first_trees_are_the_smaller_forest(spark, planted
     assert part.transform(data).where("prediction = label").count() > 1000
 
 
+def test_a_forest_keeps_its_trees_in_shared_storage(spark, planted, tmp_path):
+    data = planted.select(F.array("a", "b").alias("features_array"), F.col("a").alias("label"))
+    small, big = (RandomForest(numTrees=n).fit(data) for n in (1, 25))
+    size = [len(pickle.dumps([m.getOrDefault(p) for p in m.params if m.isDefined(p)])) for m in (small, big)]
+    assert size[1] < size[0] + 100
+    big.first_trees(15).save(str(tmp_path / "forest"))
+    again = RandomForestModel.load(str(tmp_path / "forest"))
+    got, expected = ([r["prediction"] for r in m.transform(data).orderBy("features_array").collect()] for m in (again, big.first_trees(15)))
+    assert got == expected
+
+
+@pytest.mark.parametrize("column", [[0, 1, 1, 0], [1, 1, 1], [0], [3, 3], [0, 3], [0, 1, 2, 2], [-1, 0, 1]])
+def test_bin_bounds_are_the_distinct_values_but_the_largest(spark, column):
+    base = spark.createDataFrame([([float(v), 7.5],) for v in column], "x array<double>")
+    found = bin_edges(base, 2, 256)
+    assert [e.tolist() for e in found] == [sorted(set(column))[:-1], []]
+
+
 def test_a_search_scores_forest_sizes_from_one_fit_and_keeps_reasons(planted):
     sizes = [{"n_estimators": n, "max_features": "all", "min_samples_leaf": leaf} for leaf in (1, 5) for n in (5, 10)]
     assert tuning.shared_fits("random_forest_regressor", sizes) == [[0, 1], [2, 3]]
