@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tabsmith.operators import modeling
-from tabsmith.operators.learners.booster import HistogramBooster
+from tabsmith.operators.learners.booster import HistogramBooster, _new_tree, _Rows
 from tabsmith.operators.learners.closed_form import GaussianNaiveBayes, LeastSquaresRegressor
 from tabsmith.operators.learners.neighbours import NearestNeighbours
 from tabsmith.plans import models
@@ -207,3 +207,21 @@ def test_booster_tasks_exchange_sums_without_waiting_a_second(tmp_path):
         assert list(tasks.map(run, [0, 1])) == [[[[2.0 * i, 3.0]] for i in range(100)]] * 2
     assert time.monotonic() - start < 50
     assert len(list((tmp_path / "sums").iterdir())) == 2  # each task removed its files that all had read
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+def test_binned_rows_are_packed_and_their_sums_are_exact(weighted):
+    rng = np.random.default_rng(3)
+    sizes = [5, 2, 1, *[2] * 10, 300]
+    x = np.stack([rng.integers(0, s, 900) for s in sizes], axis=1).astype(np.int16)
+    y, w = rng.normal(size=900), rng.integers(1, 4, 900).astype(float) if weighted else np.ones(900)
+    rows = _Rows(((x[i : i + 70], y[i : i + 70], w[i : i + 70]) for i in range(0, 900, 70)), sizes, lambda own: own)
+    assert rows.x.shape == (900, 4)  # two features of many bins, and eleven of two in two columns
+    rows.start("squared", 1)
+    drawn = rng.random(900) < 0.5
+    for kept in (None, drawn):
+        rows.begin_round("squared", [_new_tree()], kept)
+        (found,) = rows.histograms([(0, 0)])
+        stats = np.stack([(rows.margins[:, 0] - y) * w, w, np.ones(900), w], axis=1) * (1 if kept is None else kept[:, None])
+        expected = np.concatenate([[stats[x[:, f] == b].sum(axis=0) for b in range(size)] for f, size in enumerate(sizes)])
+        assert np.allclose(found, expected)
