@@ -16,7 +16,7 @@ from tabsmith.operators.learners.closed_form import min_norm_solve, non_negative
 from tabsmith.operators.learners.kernel import NystromSVC
 from tabsmith.operators.learners.linear import LinearClassifier, losses
 from tabsmith.operators.learners.neighbours import NearestNeighbours
-from tabsmith.operators.learners.tree import LimitedTree
+from tabsmith.operators.learners.tree import LimitedTree, LimitedTreeModel
 from tabsmith.plans import table_comparison
 
 
@@ -88,6 +88,21 @@ def test_trees_split_only_nodes_of_enough_rows(spark, noisy):
         assert all(r["probs"][int(r["prediction"])] == max(r["probs"]) for r in scored)
 
 
+def test_a_deep_tree_grows_its_branches_in_tasks(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(2000, 2))
+    y = np.round(x[:, 0] + rng.normal(size=2000), 3)
+    frame = _frame(spark, x, y).withColumn("features", array_to_vector("features_array"))
+    model = LimitedTree(impurity="variance", rowsPerTask=100).fit(frame)
+    assert len(model.getOrDefault("feature")) < 1000  # the top alone
+    model.save(str(tmp_path / "tree"))
+    for m in (model, LimitedTreeModel.load(str(tmp_path / "tree"))):
+        scored = m.transform(frame).collect()
+        assert len(scored) == 2000 and all(r["prediction"] == pytest.approx(r["label"], abs=1e-9) for r in scored)  # every row is learned
+    short = LimitedTree(impurity="variance", rowsPerTask=100, maxDepth=9, minSplit=50).fit(frame).transform(frame)
+    assert 20 < short.select("prediction").distinct().count() <= 512
+
+
 def test_neighbours_by_distance_and_metric(spark, noisy):
     x, y = np.round(noisy[0][:200], 1), noisy[1][:200]
     for weights, metric in (("distance", "euclidean"), ("distance", "manhattan"), ("uniform", "manhattan")):
