@@ -225,3 +225,20 @@ def test_binned_rows_are_packed_and_their_sums_are_exact(weighted):
         stats = np.stack([(rows.margins[:, 0] - y) * w, w, np.ones(900), w], axis=1) * (1 if kept is None else kept[:, None])
         expected = np.concatenate([[stats[x[:, f] == b].sum(axis=0) for b in range(size)] for f, size in enumerate(sizes)])
         assert np.allclose(found, expected)
+
+
+def test_nearest_neighbours_skip_blocks_that_are_too_far(spark, monkeypatch):
+    from tabsmith.operators.learners import neighbours
+
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 20)
+    x = np.repeat(np.arange(40.0), 50)[:, None] * [100.0, 0.0]  # 40 places, 50 copies each
+    model = NearestNeighbours(k=5, mode="mean").fit(_frame(spark, x, x[:, 0], np.arange(2000)[::-1].copy()))
+    near = model.neighbours(_frame(spark, np.array([[701.0, 0.0]]), np.zeros(1), np.array([5000]))).orderBy("_key").collect()
+    assert [r["_key"] for r in near] == list(range(1600, 1605))  # of equally near rows, those with the smallest keys
+    _, blocks = model._blocks(spark)
+    blocks.open()
+    read, seen = blocks.read, set()
+    blocks.read = lambda block: seen.add(int(block)) or read(block)
+    search = neighbours._Search(np.array([[701.0, 0.0]]), 5, blocks, np.dtype(int))
+    search.run()
+    assert sorted(search.keys[0]) == list(range(1600, 1605)) and len(seen) <= neighbours.FIRST_BLOCKS < len(blocks.places)
