@@ -13,7 +13,7 @@ from tabsmith.operators import modeling
 from tabsmith.operators.learners import catalog
 from tabsmith.operators.learners.booster import HistogramBooster
 from tabsmith.operators.learners.closed_form import min_norm_solve, non_negative_solve
-from tabsmith.operators.learners.kernel import NystromSVC
+from tabsmith.operators.learners.kernel import NystromSVC, NystromSVR
 from tabsmith.operators.learners.linear import LinearClassifier, losses
 from tabsmith.operators.learners.neighbours import NearestNeighbours
 from tabsmith.operators.learners.tree import LimitedTree, LimitedTreeModel
@@ -165,3 +165,14 @@ def test_comparison_on_a_made_up_table(spark, tmp_path):
     for target, predictors, bad in [("cost", ["size"], grids), ("price", ["sizes"], grids), ("kind", ["size"], grids), ("price", ["size"], {"gaussian_nb": {}})]:
         with pytest.raises(ValueError):
             table_comparison.write_table_comparison(table, target, predictors, bad, str(tmp_path / "none"))
+
+
+@pytest.mark.parametrize("learner", [NystromSVR])
+def test_kernel_learners_do_not_keep_mapped_rows(spark, monkeypatch, learner):
+    x = np.random.default_rng(8).normal(size=(80, 2))
+    frame = _frame(spark, x, (x[:, 0] > 0).astype(float))
+    kept: list = []
+    monkeypatch.setattr(type(frame), "persist", lambda rows, *level: kept.append(rows.columns) or rows)
+    found = learner(landmarks=20).fit(frame).transform(frame).select("label", "prediction").toPandas()
+    assert kept == []
+    assert np.corrcoef(found["label"], found["prediction"])[0, 1] > 0.8
