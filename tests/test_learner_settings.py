@@ -167,7 +167,7 @@ def test_comparison_on_a_made_up_table(spark, tmp_path):
             table_comparison.write_table_comparison(table, target, predictors, bad, str(tmp_path / "none"))
 
 
-@pytest.mark.parametrize("learner", [NystromSVR])
+@pytest.mark.parametrize("learner", [NystromSVC, NystromSVR])
 def test_kernel_learners_do_not_keep_mapped_rows(spark, monkeypatch, learner):
     x = np.random.default_rng(8).normal(size=(80, 2))
     frame = _frame(spark, x, (x[:, 0] > 0).astype(float))
